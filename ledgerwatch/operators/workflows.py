@@ -108,7 +108,8 @@ def workflow_filter(
     return rows.select(*RUN_COLUMNS)
 
 
-def _checked_updates(updates: DataFrame) -> DataFrame:
+def checked_updates(updates: DataFrame) -> DataFrame:
+    """Updates with the status trimmed and lower-cased, and ``_valid`` for a known status."""
     status = norm_lower("status")
     return updates.withColumn("status", status).withColumn(
         "_valid", F.coalesce(status.isin(RUN_STATUSES), F.lit(False))
@@ -122,7 +123,7 @@ def workflow_transition(runs: DataFrame, updates: DataFrame) -> DataFrame:
     status (null otherwise). Runs without valid updates keep their columns, with
     ``completed_at`` read as a timestamp. Any order of statuses is allowed.
     """
-    valid = _checked_updates(updates).where("_valid")
+    valid = checked_updates(updates).where("_valid")
     latest = valid.groupBy("workflow_id").agg(
         F.max(F.struct("ts", "seq", "status", "summary")).alias("_u")
     )
@@ -143,7 +144,7 @@ def workflow_transition(runs: DataFrame, updates: DataFrame) -> DataFrame:
 
 def rejected_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
     """Updates that are not applied: an invalid status first, then an unknown run."""
-    checked = _checked_updates(updates)
+    checked = checked_updates(updates)
     invalid = checked.where(~F.col("_valid")).withColumn("reason", F.lit("invalid_status"))
     unknown = (
         checked.where("_valid")
