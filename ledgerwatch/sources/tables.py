@@ -58,6 +58,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A path for streaming one table, whether it is stored as one file or a folder.
+
+    File stream sources need a folder or a glob; ``[u]`` turns the exact name into a glob.
+    """
+    return f"{folder.rstrip('/')}/{name}.parq[u]et"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema.
 

@@ -26,7 +26,7 @@ from ledgerwatch.operators.payments import MONEY, PAYMENT_COLUMNS, current_payme
 from ledgerwatch.operators.tickets import append_new_tickets
 from ledgerwatch.plans.pipelines import DEFAULT_THRESHOLD, spike_tickets
 from ledgerwatch.session import job_dir, prepare
-from ledgerwatch.sources.tables import table_path
+from ledgerwatch.sources.tables import stream_path
 from ledgerwatch.streaming.common import read_or_empty, read_stream, run_until_caught_up, write_batch
 
 _ORDER = ["loaded_at", "customer_id", "amount", "currency", "status", "failure_reason", "created_at"]
@@ -173,7 +173,7 @@ def _stream_dir(spark: SparkSession, folder: str, threshold: int) -> str:
 
 def _run(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> str:
     out = _stream_dir(spark, folder, threshold)
-    run_payment_stream(spark, table_path(folder, "payments"), out, threshold)
+    run_payment_stream(spark, stream_path(folder, "payments"), out, threshold)
     return out
 
 

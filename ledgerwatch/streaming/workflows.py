@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.workflows import checked_updates, workflow_transition
 from ledgerwatch.session import job_dir, prepare
-from ledgerwatch.sources.tables import WORKFLOW_UPDATES, read_table, table_path
+from ledgerwatch.sources.tables import WORKFLOW_UPDATES, read_table, stream_path
 from ledgerwatch.streaming.common import read_or_empty, read_stream, run_until_caught_up, write_batch
 
 
@@ -51,5 +51,5 @@ def workflow_state_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     runs = read_table(spark, folder, "workflow_runs")
     out = job_dir(spark, "workflow_state_stream", folder)
-    run_workflow_stream(spark, table_path(folder, "workflow_updates"), runs, out)
+    run_workflow_stream(spark, stream_path(folder, "workflow_updates"), runs, out)
     return runs_now(spark, runs, out)
