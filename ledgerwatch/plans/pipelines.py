@@ -45,6 +45,16 @@ def payment_days(current: DataFrame) -> DataFrame:
     return with_day(current).where(F.col("day").isNotNull()).select("day").distinct()
 
 
+def requested_days(spark: SparkSession, current: DataFrame, days: Iterable | None) -> DataFrame:
+    """The requested days, or every day with payments, as a small local frame.
+
+    Days are calendar dates, so even the full list is a few thousand values at most.
+    """
+    if days is None:
+        days = [r.day for r in payment_days(current).collect()]
+    return day_frame(spark, days)
+
+
 def failed_counts(current: DataFrame, days: DataFrame) -> DataFrame:
     """Per requested day, the current payments whose status is exactly ``failed``."""
     counts = (
@@ -210,8 +220,9 @@ def write_reports(reports: DataFrame, path: str) -> None:
 
 def daily_ops_report_job(spark: SparkSession, folder: str, days: Iterable | None = None) -> DataFrame:
     """Build, write and track the daily report of every requested day (default: all days)."""
-    current = load_current(spark, folder)
-    wanted = day_frame(spark, days) if days is not None else payment_days(current)
+    # Several writes read the current payments: keep them for the length of the job.
+    current = load_current(spark, folder).persist()
+    wanted = requested_days(spark, current, days)
     out = job_dir(spark, "daily_ops_report", folder)
     reports = daily_ops_report(current, wanted)
     runs = _runs_for(wanted, "generate_daily_ops_report", F.col("day").cast("string"))
@@ -231,6 +242,7 @@ def daily_ops_report_job(spark: SparkSession, folder: str, days: Iterable | None
         spark, folder, runs, lambda: write_reports(documents, f"{out}/reports"),
         F.lit("completed"), F.lit("Daily operations report written."),
     )
+    current.unpersist()
     schema = reports.schema
     return spark.read.schema(
         "report_id string, transaction_summary " + schema["summary"].dataType.simpleString()
@@ -280,8 +292,8 @@ def write_exports(rows: DataFrame, manifest: DataFrame, out: str) -> None:
 
 def failed_transactions_export_job(spark: SparkSession, folder: str, days: Iterable | None = None) -> DataFrame:
     """Export each requested day's failed payments, record a manifest, track the runs."""
-    current = load_current(spark, folder)
-    wanted = day_frame(spark, days) if days is not None else payment_days(current)
+    current = load_current(spark, folder).persist()
+    wanted = requested_days(spark, current, days)
     out = job_dir(spark, "failed_transactions_export", folder)
     counts = failed_counts(current, wanted)
     manifest = counts.select(
@@ -295,6 +307,7 @@ def failed_transactions_export_job(spark: SparkSession, folder: str, days: Itera
         spark, folder, runs, lambda: write_exports(rows, manifest, out),
         F.lit("completed"), F.lit("Failed payments exported."),
     )
+    current.unpersist()
     return spark.read.parquet(f"{out}/manifest").join(wanted, "day", "left_semi")
 
 
@@ -321,8 +334,8 @@ def incident_workflow_job(
     spark: SparkSession, folder: str, days: Iterable | None = None, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Decide every requested day; open tickets and write reports for hits; track runs."""
-    current = load_current(spark, folder)
-    wanted = day_frame(spark, days) if days is not None else payment_days(current)
+    current = load_current(spark, folder).persist()
+    wanted = requested_days(spark, current, days)
     out = job_dir(spark, "incident_workflow", folder)
     target = f"{out}/decisions/threshold={threshold}"
     incident_decisions(current, wanted, threshold).write.mode("overwrite").option(
@@ -370,6 +383,7 @@ def incident_workflow_job(
         F.concat(F.lit("Incident opened as "), F.col("ticket_id"), F.lit(".")),
     ).otherwise(F.lit("Failed payments stayed below the threshold."))
     _tracked(spark, folder, runs, work, F.col("run_status"), summary)
+    current.unpersist()
     return decisions.select("day", "threshold", "failed_count", "incident_detected", "run_status", "ticket_id")
 
 
