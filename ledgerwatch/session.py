@@ -8,6 +8,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _APP_DIR = "ledgerwatch"
+# Version of the stored layouts (run events, change logs, streaming state). A change to
+# any of them gets a new version, so a new release never resumes from old state.
+STORAGE_VERSION = "v1"
+# Optional session setting naming a separate set of outputs under the shared folder
+# (for example one per environment or per benchmark run); default ``main``.
+SCOPE_SETTING = "ledgerwatch.scope"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -36,5 +42,6 @@ def shared_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input folder, so a rerun finds its own outputs."""
-    key = hashlib.sha256(source.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_root(spark)}/{_APP_DIR}/{job}/{key}"
+    key = hashlib.sha256(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    scope = spark.conf.get(SCOPE_SETTING, "main")
+    return f"{shared_root(spark)}/{_APP_DIR}/{STORAGE_VERSION}/{scope}/{job}/{key}"

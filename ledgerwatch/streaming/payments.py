@@ -2,24 +2,26 @@
 
 One streaming query serves three views:
 
-* A stateful step keyed by ``transaction_id`` keeps only the current row of each
-  payment (``applyInPandasWithState``) and emits a change when a delivery replaces it,
-  with the old row's day, status and amount.
-* A ``foreachBatch`` sink appends the changes to a log partitioned by batch id (the
-  keyed snapshot is the latest change per id), folds old -/new + contributions into a
-  small versioned per-day, per-status summary, and opens a ticket the first time a
-  day's failed count reaches the threshold.
-
-Every sink write is keyed by the batch id, so a replayed batch rewrites the same output.
-No watermark drops rows: late deliveries land in their own day.
+* A streaming aggregation keyed by ``transaction_id`` keeps each payment's deliveries in
+  Spark's state store, each tagged with the timestamp of the micro-batch that brought it
+  (``current_timestamp()`` is fixed per micro-batch, also when a batch is replayed). In
+  update mode every micro-batch emits the ids it touched.
+* A ``foreachBatch`` sink takes, per touched id, the current row (the greatest delivery)
+  and the row that was current before this batch (the greatest delivery of earlier
+  batches), both with built-in array functions. It appends the current rows to a change
+  log partitioned by batch id (the keyed snapshot is the latest change per id), folds
+  old -/new + contributions into a small versioned per-day, per-status summary, and opens
+  a ticket the first time a day's failed count reaches the threshold.
+
+All per-payment work stays in the JVM; no Python runs per id. Every sink write is keyed
+by the batch id, so a replayed batch rewrites the same output. No watermark drops rows:
+late deliveries land in their own day.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerwatch.functions.common import parse_time
 from ledgerwatch.operators.payments import MONEY, PAYMENT_COLUMNS, current_payments
@@ -29,69 +31,28 @@ from ledgerwatch.session import job_dir, prepare
 from ledgerwatch.sources.tables import stream_path
 from ledgerwatch.streaming.common import read_or_empty, read_stream, run_until_caught_up, write_batch
 
-_ORDER = ["loaded_at", "customer_id", "amount", "currency", "status", "failure_reason", "created_at"]
-STATE_SCHEMA = (
-    "loaded_at timestamp, customer_id string, amount decimal(18,2), currency string, status string, "
-    "failure_reason string, created_at string, day date"
-)
-CHANGE_SCHEMA = (
-    "transaction_id string, customer_id string, amount decimal(18,2), currency string, status string, "
-    "failure_reason string, created_at string, loaded_at timestamp, day date, "
-    "had_old boolean, old_day date, old_status string, old_amount decimal(18,2)"
-)
 SUMMARY_SCHEMA = "day date, status string, total_count long, total_amount decimal(38,2)"
+# Delivery order: loaded_at, then every column in table order (nulls first), as in
+# ``current_payments``; the day and the batch tag ride along at the end.
+_ORDER = ["customer_id", "amount", "currency", "status", "failure_reason", "created_at"]
 
 
-def _sort_key(row) -> tuple:
-    """Ordering of deliveries: loaded_at, then every column in table order, nulls first."""
-    out = []
-    for v in row:
-        if v is None or (isinstance(v, float) and v != v) or v is pd.NaT:
-            out.append((0,))
-        else:
-            out.append((1, v))
-    return tuple(out)
-
-
-def _plain(v):
-    if v is None or v is pd.NaT or (isinstance(v, float) and v != v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-def keep_current(key, batches, state):
-    """Per transaction id: keep the winning delivery and emit a change when it moves."""
-    (tid,) = key
-    old = state.get if state.exists else None
-    best = tuple(old) if old is not None else None
-    for pdf in batches:
-        for rec in pdf[_ORDER + ["day"]].itertuples(index=False, name=None):
-            rec = tuple(_plain(v) for v in rec)
-            if best is None or _sort_key(rec[:7]) > _sort_key(best[:7]):
-                best = rec
-    if best is None or (old is not None and tuple(old) == best):
-        return
-    state.update(best)
-    loaded_at, customer, amount, currency, status, reason, created, day = best
-    yield pd.DataFrame(
-        [{
-            "transaction_id": tid, "customer_id": customer, "amount": amount, "currency": currency,
-            "status": status, "failure_reason": reason, "created_at": created, "loaded_at": loaded_at,
-            "day": day, "had_old": old is not None,
-            "old_day": old[7] if old is not None else None,
-            "old_status": old[4] if old is not None else None,
-            "old_amount": old[2] if old is not None else None,
-        }]
+def payment_histories(payments: DataFrame) -> DataFrame:
+    """Streaming: per touched transaction id, all of its deliveries so far."""
+    tagged = payments.withColumn("_batch_ts", F.current_timestamp())
+    delivery = F.struct(
+        F.col("loaded_at").alias("_order"), *_ORDER, "loaded_at",
+        F.to_date(parse_time("created_at")).alias("day"), "_batch_ts",
     )
+    return tagged.groupBy("transaction_id").agg(F.collect_list(delivery).alias("deliveries"))
 
 
-def payment_changes(payments: DataFrame) -> DataFrame:
-    """Streaming changes of the current row per transaction id."""
-    with_day = payments.withColumn("day", F.to_date(parse_time("created_at")))
-    return with_day.groupBy("transaction_id").applyInPandasWithState(
-        keep_current, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def _winners(histories: DataFrame) -> DataFrame:
+    """Current row and the row current before this batch, per touched id."""
+    this_batch = F.array_max(F.transform("deliveries", lambda d: d["_batch_ts"]))
+    earlier = F.filter("deliveries", lambda d: d["_batch_ts"] < this_batch)
+    return histories.select(
+        "transaction_id", F.array_max("deliveries").alias("new"), F.array_max(earlier).alias("old")
     )
 
 
@@ -101,24 +62,29 @@ def _latest_version(spark: SparkSession, path: str, schema: str, before: int) ->
     return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
 
 
-def apply_changes(changes: DataFrame, batch_id: int, out: str, threshold: int) -> None:
+def apply_changes(histories: DataFrame, batch_id: int, out: str, threshold: int) -> None:
     """``foreachBatch`` sink: change log, summary version and alerts for one batch."""
-    spark = changes.sparkSession
-    changes = changes.persist()
-    write_batch(changes.select(*PAYMENT_COLUMNS), f"{out}/changes", batch_id)
-    plus = changes.where(F.col("day").isNotNull()).select(
-        "day", "status", F.lit(1).alias("n"), F.col("amount").cast(MONEY).alias("a")
-    )
-    minus = changes.where(F.col("had_old") & F.col("old_day").isNotNull()).select(
-        F.col("old_day").alias("day"), F.col("old_status").alias("status"), F.lit(-1).alias("n"),
-        (-F.col("old_amount")).cast(MONEY).alias("a"),
+    spark = histories.sparkSession
+    changes = _winners(histories).persist()
+    new, old = F.col("new"), F.col("old")
+    write_batch(
+        changes.select("transaction_id", *[new[c].alias(c) for c in _ORDER], new["loaded_at"].alias("loaded_at")),
+        f"{out}/changes",
+        batch_id,
     )
+
+    def contribution(row: Column, sign: int) -> DataFrame:
+        return changes.where(row.isNotNull() & row["day"].isNotNull()).select(
+            row["day"].alias("day"), row["status"].alias("status"), F.lit(sign).alias("n"),
+            (row["amount"] * sign).cast(MONEY).alias("a"),
+        )
+
     previous = _latest_version(spark, f"{out}/summary", SUMMARY_SCHEMA, batch_id).select(
         "day", "status", F.col("total_count").alias("n"), F.col("total_amount").alias("a")
     )
     # Null amounts count as 0, as in the batch summary.
     summary = (
-        previous.unionByName(plus).unionByName(minus)
+        previous.unionByName(contribution(new, 1)).unionByName(contribution(old, -1))
         .groupBy("day", "status")
         .agg(F.sum("n").cast("long").alias("total_count"), F.coalesce(F.sum("a"), F.lit(0)).cast(MONEY).alias("total_amount"))
         .where("total_count > 0")
@@ -145,8 +111,10 @@ def run_payment_stream(
 ) -> None:
     """Process the payment files available under ``source``; resumable from ``out``."""
     prepare(spark)
-    changes = payment_changes(read_stream(spark, source, "payments", files_per_batch))
-    writer = changes.writeStream.foreachBatch(lambda df, bid: apply_changes(df, bid, out, threshold))
+    histories = payment_histories(read_stream(spark, source, "payments", files_per_batch))
+    writer = histories.writeStream.outputMode("update").foreachBatch(
+        lambda df, bid: apply_changes(df, bid, out, threshold)
+    )
     run_until_caught_up(writer, f"{out}/checkpoint")
 
 
