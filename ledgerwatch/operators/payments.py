@@ -19,6 +19,7 @@ from ledgerwatch.functions.common import (
     parse_time,
     percent,
 )
+from ledgerwatch.functions.formatting import label_text, minute_text
 from ledgerwatch.functions.sqlparts import CURRENT_PAYMENTS_SQL, day_sql, parse_time_sql, pct_sql
 from ledgerwatch.session import prepare
 from ledgerwatch.sources.tables import read_table
@@ -219,27 +220,8 @@ def daily_active_customers_approx(current: DataFrame, rsd: float = 0.02) -> Data
     )
 
 
-def _title_letter_runs(col: Column) -> Column:
-    """Title-case every run of letters: the first letter upper, the rest lower."""
-    runs = F.regexp_extract_all(col, F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
-    titled = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
-        ).otherwise(r),
-    )
-    return F.array_join(titled, "")
-
-
-def label_text(col: Column) -> Column:
-    """Display label: ``Not Available`` for null; drop ``_workflow``; ``_``/``-`` to spaces; title case."""
-    cleaned = F.translate(F.regexp_replace(col, "_workflow", ""), "_-", "  ")
-    return F.when(col.isNull(), F.lit("Not Available")).otherwise(_title_letter_runs(cleaned))
-
-
 def formatted_ledger(current: DataFrame) -> DataFrame:
     """A presentation extract: money text, status label, UTC minute and severity."""
-    ts = parse_time("created_at")
     status = F.lower(F.col("status"))
     severity = (
         F.when(status == "successful", "success")
@@ -251,7 +233,7 @@ def formatted_ledger(current: DataFrame) -> DataFrame:
         "transaction_id",
         F.concat_ws(" ", F.col("currency"), F.format_number(F.col("amount"), 2)).alias("amount_text"),
         label_text(F.col("status")).alias("status_label"),
-        F.coalesce(F.date_format(ts, "yyyy-MM-dd HH:mm"), F.lit("N/A")).alias("created_text"),
+        minute_text(F.col("created_at")).alias("created_text"),
         severity.alias("severity"),
     )
 

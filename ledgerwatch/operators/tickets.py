@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerwatch.functions.common import count_where, lower_or_empty, norm_lower
+from ledgerwatch.functions.formatting import label_text, minute_text, priority_severity, status_severity
 from ledgerwatch.functions.privacy import redact
 from ledgerwatch.session import job_dir, prepare
 from ledgerwatch.sources.tables import read_table
@@ -58,6 +59,23 @@ def redact_descriptions(tickets: DataFrame) -> DataFrame:
     return tickets.select("ticket_id", redact(F.col("description")).alias("description"))
 
 
+def formatted_ticket_ledger(tickets: DataFrame) -> DataFrame:
+    """A presentation extract of tickets: labels, UTC minute and severity classes.
+
+    Descriptions are scrubbed of addresses and quoted names before they are shown.
+    """
+    return tickets.select(
+        "ticket_id",
+        "title",
+        label_text(F.col("priority")).alias("priority_label"),
+        priority_severity(F.col("priority")).alias("priority_severity"),
+        label_text(F.col("status")).alias("status_label"),
+        status_severity(F.col("status")).alias("status_severity"),
+        minute_text(F.col("created_at")).alias("created_text"),
+        redact(F.col("description")).alias("description"),
+    )
+
+
 def decide_ticket_requests(requests: DataFrame) -> DataFrame:
     """Ticket requests -> accepted open tickets, or rejected rows with no ticket id.
 
@@ -120,6 +138,11 @@ def redact_text_job(spark: SparkSession, folder: str) -> DataFrame:
     return redact_descriptions(read_table(spark, folder, "support_tickets"))
 
 
+def formatted_ticket_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return formatted_ticket_ledger(read_table(spark, folder, "support_tickets"))
+
+
 def open_tickets_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decide every ticket request, append the accepted ones once, keep the rejects."""
     prepare(spark)

@@ -121,3 +121,21 @@ def test_audit_scan_prunes_columns(spark, sf):
     plan = A.audit_kpis_job(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "line_id" not in plan.split("ReadSchema")[-1].split("\n")[0]
     assert "Python" not in plan
+
+
+def test_formatting(spark):
+    from ledgerwatch.functions.formatting import label_text
+
+    # Ticket rows made up for the test.
+    rows = [("TICKET-1", "Title", " CRITICAL", "note to dana@x.org", "OPEN ", "2026-06-10T01:15:00+02:00"),
+            ("TICKET-2", "Title", "4-not specified", "x", "pending", "junk")]
+    got = {r.ticket_id: r for r in T.formatted_ticket_ledger(spark.createDataFrame(rows, SCHEMAS["support_tickets"])).collect()}
+    assert (got["TICKET-1"].priority_severity, got["TICKET-1"].created_text) == ("info", "2026-06-09 23:15")
+    assert got["TICKET-1"].description == "note to MASKED_EMAIL"
+    assert (got["TICKET-2"].priority_label, got["TICKET-2"].status_severity, got["TICKET-2"].created_text) == (
+        "4 Not Specified", "warning", "N/A")
+    words = ["run_failed_transaction_incident_workflow", "o'neil v2x", "FAILED", None, "no_action_required"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    out = [r.l for r in df.select(label_text(F.col("w")).alias("l")).collect()]
+    expected = [w.replace("_workflow", "").replace("_", " ").replace("-", " ").title() if w else "Not Available" for w in words]
+    assert out == expected
