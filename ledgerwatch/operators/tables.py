@@ -50,8 +50,14 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, key in KEYED_TABLES.items():
         df = tables[name]
+        # Only keys held by two or more rows can be duplicates: find them with a key-only
+        # count (combined map-side), then compare whole rows for those keys alone.
+        repeated = (
+            df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(F.col(key).alias("_k"))
+        )
         dup = (
-            df.distinct()
+            df.join(repeated, df[key].eqNullSafe(repeated["_k"]), "left_semi")
+            .distinct()
             .groupBy(key)
             .agg(F.count(F.lit(1)).alias("n"))
             .where("n > 1")
