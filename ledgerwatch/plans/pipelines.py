@@ -274,13 +274,33 @@ CSV_OPTIONS = {
 }
 
 
+# Target size of one export file; a busy day is split over several files and tasks.
+ROWS_PER_EXPORT_FILE = 1_000_000
+
+
 def export_path(out: str, day) -> str:
     return f"{out}/exports/day={day}"
 
 
 def write_exports(rows: DataFrame, manifest: DataFrame, out: str) -> None:
-    """Header-first UTF-8 CSV per day; days without rows get a header-only file."""
-    writer = rows.select("day", *EXPORT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Header-first UTF-8 CSV per day; days without rows get a header-only file.
+
+    Each day is spread over ``ceil(rows / ROWS_PER_EXPORT_FILE)`` files (and tasks), sized
+    from the manifest's counts, so a day holding a large share of the rows is not one task.
+    """
+    files = manifest.select(
+        "day", F.greatest(F.lit(1), F.ceil(F.col("rows_exported") / ROWS_PER_EXPORT_FILE)).alias("_files")
+    )
+    # One row per requested day: a calendar-bounded frame, safe to broadcast.
+    salted = rows.join(F.broadcast(files), "day").withColumn(
+        "_part", F.pmod(F.xxhash64("transaction_id"), F.col("_files"))
+    )
+    writer = (
+        salted.repartition("day", "_part")
+        .select("day", *EXPORT_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+    )
     writer.options(**CSV_OPTIONS).partitionBy("day").csv(f"{out}/exports")
     # The manifest has one row per requested day: small by construction.
     empty_days = [r.day for r in manifest.where("rows_exported = 0").select("day").collect()]
