@@ -18,6 +18,7 @@ from ledgerwatch.functions.common import (
     lower_or_empty,
     parse_time,
     percent,
+    strip,
 )
 from ledgerwatch.functions.formatting import label_text, minute_text
 from ledgerwatch.functions.sqlparts import CURRENT_PAYMENTS_SQL, day_sql, parse_time_sql, pct_sql
@@ -76,6 +77,19 @@ def transaction_summary(current: DataFrame) -> DataFrame:
     )
 
 
+def transaction_summary_by_currency(current: DataFrame) -> DataFrame:
+    """Per UTC day, stored status and currency (trimmed, upper-cased): count and amount.
+
+    The plain summary adds amounts of all currencies together; this one keeps them apart.
+    """
+    return (
+        with_day(current)
+        .where(F.col("day").isNotNull())
+        .groupBy("day", "status", F.upper(strip("currency")).alias("currency"))
+        .agg(F.count(F.lit(1)).alias("total_count"), _money_sum().alias("total_amount"))
+    )
+
+
 def status_share(
     current: DataFrame, day=None, statuses: Iterable[str] = ()
 ) -> DataFrame:
@@ -260,6 +274,10 @@ def transaction_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return transaction_summary(load_current(spark, folder))
 
 
+def transaction_summary_by_currency_job(spark: SparkSession, folder: str) -> DataFrame:
+    return transaction_summary_by_currency(load_current(spark, folder))
+
+
 def status_share_job(spark: SparkSession, folder: str) -> DataFrame:
     return status_share(load_current(spark, folder))
 
@@ -318,6 +336,14 @@ SELECT day, status, CAST(count(*) AS BIGINT) AS total_count,
 FROM dayed WHERE day IS NOT NULL GROUP BY day, status
 """
 
+TRANSACTION_SUMMARY_BY_CURRENCY_SQL = f"""
+WITH {_CUR}, {_DAYED}
+SELECT day, status, upper(regexp_replace(currency, '^\\s+|\\s+$', '', 'g')) AS currency,
+       CAST(count(*) AS BIGINT) AS total_count,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS total_amount
+FROM dayed WHERE day IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 STATUS_SHARE_SQL = f"""
 WITH {_CUR}, {_DAYED},
 kept AS (SELECT * FROM dayed WHERE day IS NOT NULL

@@ -5,6 +5,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (P.transaction_summary_job, P.TRANSACTION_SUMMARY_SQL, False),
+    (P.transaction_summary_by_currency_job, P.TRANSACTION_SUMMARY_BY_CURRENCY_SQL, False),
     (P.status_share_job, P.STATUS_SHARE_SQL, False),
     (P.transaction_kpis_job, P.TRANSACTION_KPIS_SQL, False),
     (P.transaction_trend_job, P.TRANSACTION_TREND_SQL, True),
