@@ -307,7 +307,10 @@ def write_exports(rows: DataFrame, manifest: DataFrame, out: str) -> None:
     header_only = rows.sparkSession.createDataFrame([], rows.select(*EXPORT_COLUMNS).schema)
     for day in empty_days:
         header_only.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(export_path(out, day))
-    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+    # One manifest row per day; a rerun replaces only the days it exported.
+    manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
+        f"{out}/manifest"
+    )
 
 
 def failed_transactions_export_job(spark: SparkSession, folder: str, days: Iterable | None = None) -> DataFrame:
@@ -328,7 +331,12 @@ def failed_transactions_export_job(spark: SparkSession, folder: str, days: Itera
         F.lit("completed"), F.lit("Failed payments exported."),
     )
     current.unpersist()
-    return spark.read.parquet(f"{out}/manifest").join(wanted, "day", "left_semi")
+    manifest_schema = "rows_exported long, export_path string, day date"
+    return (
+        spark.read.schema(manifest_schema).parquet(f"{out}/manifest")
+        .join(wanted, "day", "left_semi")
+        .select("day", "rows_exported", "export_path")
+    )
 
 
 # ---------------------------------------------------------------------------------------

@@ -98,3 +98,13 @@ def test_export_files(spark, seed):
             assert text.startswith("transaction_id,customer_id,amount,currency,failure_reason,created_at\r\n")
             lines += [x for x in text.split("\r\n")[1:] if x]
         assert len(lines) == n
+
+
+def test_manifest_keeps_other_days(spark, seed):
+    PL.failed_transactions_export_job(spark, seed, days=[D9])
+    PL.failed_transactions_export_job(spark, seed, days=[D10])
+    from ledgerwatch.session import job_dir
+
+    manifest = spark.read.parquet(job_dir(spark, "failed_transactions_export", seed) + "/manifest")
+    got = {r.day: r.rows_exported for r in manifest.collect()}
+    assert got[D9] == 2 and got[D10] == 7
