@@ -25,6 +25,12 @@ from ledgerwatch.session import job_dir
 
 DEFAULT_THRESHOLD = 2
 RUN_ROLE = "admin"
+# Element types of the report arrays.
+SUMMARY_TYPE = "array<struct<status:string,total_count:bigint,total_amount:decimal(38,2)>>"
+FAILED_ROWS_TYPE = (
+    "array<struct<transaction_id:string,customer_id:string,amount:decimal(18,2),currency:string,"
+    "failure_reason:string,created_at:string>>"
+)
 # What the incident report recommends, in order.
 RECOMMENDED_ACTIONS = [
     "Review the failed payments listed in this report.",
@@ -187,11 +193,8 @@ def daily_ops_report(current: DataFrame, days: DataFrame) -> DataFrame:
         F.lit("-"),
         F.upper(F.substring(F.sha2(F.concat(F.lit("daily_ops_report:"), F.col("day").cast("string")), 256), 1, 16)),
     )
-    empty_summary = F.array().cast("array<struct<status:string,total_count:bigint,total_amount:decimal(38,2)>>")
-    empty_failed = F.array().cast(
-        "array<struct<transaction_id:string,customer_id:string,amount:decimal(18,2),currency:string,"
-        "failure_reason:string,created_at:string>>"
-    )
+    empty_summary = F.array().cast(SUMMARY_TYPE)
+    empty_failed = F.array().cast(FAILED_ROWS_TYPE)
     return (
         failed_counts(current, days)
         .join(summary, "day", "left")
@@ -222,33 +225,34 @@ def daily_ops_report_job(spark: SparkSession, folder: str, days: Iterable | None
     """Build, write and track the daily report of every requested day (default: all days)."""
     # Several writes read the current payments: keep them for the length of the job.
     current = load_current(spark, folder).persist()
-    wanted = requested_days(spark, current, days)
-    out = job_dir(spark, "daily_ops_report", folder)
-    reports = daily_ops_report(current, wanted)
-    runs = _runs_for(wanted, "generate_daily_ops_report", F.col("day").cast("string"))
-    documents = reports.join(runs.select("day", "workflow_id", "triggered_by_role"), "day").select(
-        "report_id",
-        "workflow_id",
-        F.lit("daily_operations_report").alias("report_type"),
-        F.date_format("day", "yyyy-MM-dd").alias("date"),
-        F.current_timestamp().alias("generated_at"),
-        F.col("triggered_by_role").alias("generated_by_role"),
-        F.col("summary").alias("transaction_summary"),
-        "failed_transaction_count",
-        "failed_transactions",
-        "day",
-    )
-    _tracked(
-        spark, folder, runs, lambda: write_reports(documents, f"{out}/reports"),
-        F.lit("completed"), F.lit("Daily operations report written."),
-    )
-    current.unpersist()
-    schema = reports.schema
-    return spark.read.schema(
-        "report_id string, transaction_summary " + schema["summary"].dataType.simpleString()
-        + ", failed_transaction_count long, failed_transactions " + schema["failed_transactions"].dataType.simpleString()
-        + ", day date"
-    ).json(f"{out}/reports").join(wanted, "day", "left_semi").select(
+    try:
+        wanted = requested_days(spark, current, days)
+        out = job_dir(spark, "daily_ops_report", folder)
+        reports = daily_ops_report(current, wanted)
+        runs = _runs_for(wanted, "generate_daily_ops_report", F.col("day").cast("string"))
+        documents = reports.join(runs.select("day", "workflow_id", "triggered_by_role"), "day").select(
+            "report_id",
+            "workflow_id",
+            F.lit("daily_operations_report").alias("report_type"),
+            F.date_format("day", "yyyy-MM-dd").alias("date"),
+            F.current_timestamp().alias("generated_at"),
+            F.col("triggered_by_role").alias("generated_by_role"),
+            F.col("summary").alias("transaction_summary"),
+            "failed_transaction_count",
+            "failed_transactions",
+            "day",
+        )
+        _tracked(
+            spark, folder, runs, lambda: write_reports(documents, f"{out}/reports"),
+            F.lit("completed"), F.lit("Daily operations report written."),
+        )
+    finally:
+        current.unpersist()
+    written = spark.read.schema(
+        f"report_id string, transaction_summary {SUMMARY_TYPE}, failed_transaction_count long, "
+        f"failed_transactions {FAILED_ROWS_TYPE}, day date"
+    ).json(f"{out}/reports")
+    return written.join(wanted, "day", "left_semi").select(
         "day",
         "report_id",
         F.col("transaction_summary").alias("summary"),
@@ -316,21 +320,23 @@ def write_exports(rows: DataFrame, manifest: DataFrame, out: str) -> None:
 def failed_transactions_export_job(spark: SparkSession, folder: str, days: Iterable | None = None) -> DataFrame:
     """Export each requested day's failed payments, record a manifest, track the runs."""
     current = load_current(spark, folder).persist()
-    wanted = requested_days(spark, current, days)
-    out = job_dir(spark, "failed_transactions_export", folder)
-    counts = failed_counts(current, wanted)
-    manifest = counts.select(
-        "day",
-        F.col("failed_count").alias("rows_exported"),
-        F.concat(F.lit(f"{out}/exports/day="), F.col("day").cast("string")).alias("export_path"),
-    )
-    rows = failed_rows(current, wanted)
-    runs = _runs_for(wanted, "export_failed_transactions_csv", F.col("day").cast("string"))
-    _tracked(
-        spark, folder, runs, lambda: write_exports(rows, manifest, out),
-        F.lit("completed"), F.lit("Failed payments exported."),
-    )
-    current.unpersist()
+    try:
+        wanted = requested_days(spark, current, days)
+        out = job_dir(spark, "failed_transactions_export", folder)
+        counts = failed_counts(current, wanted)
+        manifest = counts.select(
+            "day",
+            F.col("failed_count").alias("rows_exported"),
+            F.concat(F.lit(f"{out}/exports/day="), F.col("day").cast("string")).alias("export_path"),
+        )
+        rows = failed_rows(current, wanted)
+        runs = _runs_for(wanted, "export_failed_transactions_csv", F.col("day").cast("string"))
+        _tracked(
+            spark, folder, runs, lambda: write_exports(rows, manifest, out),
+            F.lit("completed"), F.lit("Failed payments exported."),
+        )
+    finally:
+        current.unpersist()
     manifest_schema = "rows_exported long, export_path string, day date"
     return (
         spark.read.schema(manifest_schema).parquet(f"{out}/manifest")
@@ -363,55 +369,57 @@ def incident_workflow_job(
 ) -> DataFrame:
     """Decide every requested day; open tickets and write reports for hits; track runs."""
     current = load_current(spark, folder).persist()
-    wanted = requested_days(spark, current, days)
-    out = job_dir(spark, "incident_workflow", folder)
-    target = f"{out}/decisions/threshold={threshold}"
-    incident_decisions(current, wanted, threshold).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("day").parquet(target)
-    decisions = spark.read.parquet(target).join(wanted, "day", "left_semi").withColumn("threshold", F.lit(threshold))
-    runs = _runs_for(
-        decisions, "run_failed_transaction_incident_workflow",
-        F.concat_ws(":", F.col("day").cast("string"), F.lit(str(threshold))),
-    ).join(decisions.select("day", "run_status", "ticket_id", "failed_count"), "day")
-
-    def work():
-        tickets = spike_tickets(decisions, "incident")
-        append_new_tickets(tickets, f"{out}/tickets")
-        hits = decisions.where("incident_detected")
-        ticket = F.struct(
-            F.col("ticket_id"),
-            tickets_title(F.col("day")).alias("title"),
-            F.lit("high").alias("priority"),
-            F.lit("open").alias("status"),
-        )
-        report = (
-            hits.join(_failed_array(current, hits.select("day")), "day", "left")
-            .join(runs.select("day", "workflow_id"), "day")
-            .select(
-                F.concat(F.lit("INCIDENT-"), F.substring(F.col("ticket_id"), 8, 16)).alias("incident_report_id"),
-                "workflow_id",
-                F.lit("failed_transaction_incident").alias("report_type"),
-                F.date_format("day", "yyyy-MM-dd").alias("date"),
-                F.current_timestamp().alias("generated_at"),
-                F.lit(RUN_ROLE).alias("generated_by_role"),
-                "threshold",
-                "failed_count",
-                "incident_detected",
-                ticket.alias("ticket"),
-                F.coalesce("failed_transactions", F.array()).alias("failed_transactions"),
-                F.array(*[F.lit(a) for a in RECOMMENDED_ACTIONS]).alias("recommended_actions"),
-                "day",
+    try:
+        wanted = requested_days(spark, current, days)
+        out = job_dir(spark, "incident_workflow", folder)
+        target = f"{out}/decisions/threshold={threshold}"
+        incident_decisions(current, wanted, threshold).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("day").parquet(target)
+        decisions = spark.read.parquet(target).join(wanted, "day", "left_semi").withColumn("threshold", F.lit(threshold))
+        runs = _runs_for(
+            decisions, "run_failed_transaction_incident_workflow",
+            F.concat_ws(":", F.col("day").cast("string"), F.lit(str(threshold))),
+        ).join(decisions.select("day", "run_status", "ticket_id", "failed_count"), "day")
+
+        def work():
+            tickets = spike_tickets(decisions, "incident")
+            append_new_tickets(tickets, f"{out}/tickets")
+            hits = decisions.where("incident_detected")
+            ticket = F.struct(
+                F.col("ticket_id"),
+                tickets_title(F.col("day")).alias("title"),
+                F.lit("high").alias("priority"),
+                F.lit("open").alias("status"),
             )
-        )
-        write_reports(report, f"{out}/reports/threshold={threshold}")
-
-    summary = F.when(
-        F.col("run_status") == "completed",
-        F.concat(F.lit("Incident opened as "), F.col("ticket_id"), F.lit(".")),
-    ).otherwise(F.lit("Failed payments stayed below the threshold."))
-    _tracked(spark, folder, runs, work, F.col("run_status"), summary)
-    current.unpersist()
+            report = (
+                hits.join(_failed_array(current, hits.select("day")), "day", "left")
+                .join(runs.select("day", "workflow_id"), "day")
+                .select(
+                    F.concat(F.lit("INCIDENT-"), F.substring(F.col("ticket_id"), 8, 16)).alias("incident_report_id"),
+                    "workflow_id",
+                    F.lit("failed_transaction_incident").alias("report_type"),
+                    F.date_format("day", "yyyy-MM-dd").alias("date"),
+                    F.current_timestamp().alias("generated_at"),
+                    F.lit(RUN_ROLE).alias("generated_by_role"),
+                    "threshold",
+                    "failed_count",
+                    "incident_detected",
+                    ticket.alias("ticket"),
+                    F.coalesce("failed_transactions", F.array()).alias("failed_transactions"),
+                    F.array(*[F.lit(a) for a in RECOMMENDED_ACTIONS]).alias("recommended_actions"),
+                    "day",
+                )
+            )
+            write_reports(report, f"{out}/reports/threshold={threshold}")
+
+        summary = F.when(
+            F.col("run_status") == "completed",
+            F.concat(F.lit("Incident opened as "), F.col("ticket_id"), F.lit(".")),
+        ).otherwise(F.lit("Failed payments stayed below the threshold."))
+        _tracked(spark, folder, runs, work, F.col("run_status"), summary)
+    finally:
+        current.unpersist()
     return decisions.select("day", "threshold", "failed_count", "incident_detected", "run_status", "ticket_id")
 
 
