@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.common import parse_time
+from ledgerwatch.functions.sqlparts import CURRENT_PAYMENTS_SQL, day_sql
+from ledgerwatch.operators.audit import AUDIT_EVENTS_SQL
 from ledgerwatch.operators.payments import PAYMENT_COLUMNS, current_payments
 from ledgerwatch.session import job_dir, prepare
 from ledgerwatch.sources.audit import audit_events
@@ -205,3 +207,27 @@ SELECT table_name, kind, key_value, column_name, CAST(n AS BIGINT) AS n FROM dup
 UNION ALL SELECT table_name, kind, key_value, column_name, CAST(n AS BIGINT) FROM nulls
 UNION ALL SELECT table_name, kind, key_value, column_name, CAST(n AS BIGINT) FROM orphans
 """
+
+UPSERT_BY_KEY_SQL = f"""
+SELECT transaction_id, customer_id, amount, currency, status, failure_reason, created_at,
+       CAST(loaded_at AS TIMESTAMP) AS loaded_at
+FROM ({CURRENT_PAYMENTS_SQL})
+"""
+
+FACET_VALUES_SQL = f"""
+WITH ev AS (SELECT j->>'tool_name' AS tool_name, j->>'role' AS role, j->>'status' AS status,
+                   j->>'error_type' AS error_type FROM ({AUDIT_EVENTS_SQL})),
+pairs AS (
+  SELECT 'payments.status' AS column_name, status AS value FROM payments
+  UNION ALL SELECT 'payments.day', strftime({day_sql('created_at')}, '%Y-%m-%d') FROM payments
+  UNION ALL SELECT 'support_tickets.priority', priority FROM support_tickets
+  UNION ALL SELECT 'support_tickets.status', status FROM support_tickets
+  UNION ALL SELECT 'workflow_runs.workflow_name', workflow_name FROM workflow_runs
+  UNION ALL SELECT 'workflow_runs.status', status FROM workflow_runs
+  UNION ALL SELECT 'workflow_runs.triggered_by_role', triggered_by_role FROM workflow_runs
+  UNION ALL SELECT 'audit_lines.tool_name', tool_name FROM ev
+  UNION ALL SELECT 'audit_lines.role', role FROM ev
+  UNION ALL SELECT 'audit_lines.status', status FROM ev
+  UNION ALL SELECT 'audit_lines.error_type', error_type FROM ev)
+SELECT DISTINCT column_name, value FROM pairs WHERE value IS NOT NULL
+"""

@@ -17,6 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.sqlparts import CURRENT_PAYMENTS_SQL, day_sql
 from ledgerwatch.operators.payments import EXPORT_COLUMNS, MONEY, load_current, with_day
 from ledgerwatch.operators.tickets import append_new_tickets, ticket_id_for
 from ledgerwatch.operators.workflows import workflow_id_for
@@ -425,3 +426,15 @@ def incident_workflow_job(
 
 def tickets_title(day: F.Column) -> F.Column:
     return F.concat(F.lit("Failed payment spike on "), F.date_format(day, "yyyy-MM-dd"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+
+SPIKE_DETECTION_SQL = f"""
+WITH cur AS ({CURRENT_PAYMENTS_SQL}),
+d AS (SELECT {day_sql('created_at')} AS day, status FROM cur)
+SELECT day, CAST(count_if(status = 'failed') AS BIGINT) AS failed_count,
+       count_if(status = 'failed') >= 2 AS incident_detected
+FROM d WHERE day IS NOT NULL GROUP BY day
+"""

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.common import parse_time
 from ledgerwatch.operators.payments import MONEY, PAYMENT_COLUMNS, current_payments
 from ledgerwatch.operators.tickets import append_new_tickets
-from ledgerwatch.plans.pipelines import DEFAULT_THRESHOLD, spike_tickets
+from ledgerwatch.operators.payments import TRANSACTION_SUMMARY_SQL
+from ledgerwatch.operators.tables import UPSERT_BY_KEY_SQL
+from ledgerwatch.plans.pipelines import DEFAULT_THRESHOLD, SPIKE_DETECTION_SQL, spike_tickets
 from ledgerwatch.session import job_dir, prepare
 from ledgerwatch.sources.tables import stream_path
 from ledgerwatch.streaming.common import read_or_empty, read_stream, run_until_caught_up, write_batch
@@ -156,3 +158,10 @@ def payments_upsert_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def failed_spike_stream_job(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     return spike_view(summary_now(spark, _run(spark, folder, threshold)), threshold)
 
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB): the final state of each stream equals its batch counterpart.
+
+PAYMENT_SUMMARY_STREAM_SQL = TRANSACTION_SUMMARY_SQL
+PAYMENTS_UPSERT_STREAM_SQL = UPSERT_BY_KEY_SQL
+FAILED_SPIKE_STREAM_SQL = SPIKE_DETECTION_SQL

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.workflows import checked_updates, workflow_transition
+from ledgerwatch.operators.workflows import WORKFLOW_TRANSITION_SQL, checked_updates, workflow_transition
 from ledgerwatch.session import job_dir, prepare
 from ledgerwatch.sources.tables import WORKFLOW_UPDATES, read_table, stream_path
 from ledgerwatch.streaming.common import read_or_empty, read_stream, run_until_caught_up, write_batch
@@ -53,3 +53,9 @@ def workflow_state_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "workflow_state_stream", folder)
     run_workflow_stream(spark, stream_path(folder, "workflow_updates"), runs, out)
     return runs_now(spark, runs, out)
+
+
+# Reference SQL (DuckDB): the final state equals the batch transition.
+WORKFLOW_STATE_STREAM_SQL = f"""
+SELECT workflow_id, status, completed_at, summary FROM ({WORKFLOW_TRANSITION_SQL})
+"""
