@@ -117,3 +117,67 @@ def test_workflow_stream(spark, data_root, tmp_path):
     rejects = SW.rejects_now(spark, out)
     want_rej = W.rejected_updates(runs, read_table(spark, folder, "workflow_updates"))
     assert rejects.count() == want_rej.count()
+
+
+class _HeldState:
+    """Stands in for Spark's per-key state between micro-batches in a unit test."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_quota_state_matches_model_over_batches():
+    import random
+
+    import pandas as pd
+
+    rnd = random.Random(3)
+    rows, t = [], 0
+    for seq in range(600):
+        t += rnd.choice([0, 1, 100_000, 2_000_000, 61_000_000])
+        late_by = rnd.choice([0, 0, 0, 5_000_000])  # some rows arrive with an older time
+        rows.append((seq, "admin", "audit_logs", t - late_by))
+    deliveries = rows + rnd.sample(rows, 80)  # repeated deliveries, in later batches too
+    rnd.shuffle(deliveries)
+    # Deliveries whose seq is at or below one already decided are dropped by the live rule,
+    # so the plain model replays the batches in arrival order, as the stream sees them.
+    held, got, want = _HeldState(), {}, {}
+    model_state = {}
+    for start in range(0, len(deliveries), 70):
+        batch = deliveries[start:start + 70]
+        frame = pd.DataFrame(batch, columns=["seq", "role", "tool_name", "ts_us"])
+        frame["request_id"] = "REQ-" + frame["seq"].astype(str)
+        frame["max_calls"], frame["window_seconds"] = 3, 60
+        q = SR.QuotaState(held)
+        for r in q.decide(frame).itertuples(index=False):
+            assert r.seq not in got
+            got[r.seq] = (bool(r.admitted), None if pd.isna(r.retry_after_seconds) else int(r.retry_after_seconds),
+                          bool(r.late))
+        q.save(held)
+        adm, clock, last = model_state.get("k", (deque(), None, None))
+        for seq, _, _, ts in sorted(batch, key=lambda r: r[0]):
+            if last is not None and seq <= last:
+                continue
+            late = clock is not None and ts < clock
+            at = clock if late else ts
+            while adm and adm[0] <= at - 60_000_000:
+                adm.popleft()
+            if len(adm) < 3:
+                adm.append(at)
+                want[seq] = (True, None, late)
+            else:
+                want[seq] = (False, max(1, (60_000_000 - (at - adm[0])) // 1_000_000), late)
+            clock, last = at, seq
+        model_state["k"] = (adm, clock, last)
+    assert got == want
