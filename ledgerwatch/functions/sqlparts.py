@@ -12,6 +12,11 @@ def parse_time_sql(col: str) -> str:
     )
 
 
+def strip_sql(col: str) -> str:
+    """DuckDB twin of ``common.strip`` for ASCII white space."""
+    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+
+
 def day_sql(col: str) -> str:
     return f"CAST({parse_time_sql(col)} AS DATE)"
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ledgerwatch.functions.common import count_where, lower_or_empty, norm_lower
+from ledgerwatch.functions.common import count_where, lower_or_empty, norm_lower, utc_day
 from ledgerwatch.functions.formatting import label_text, minute_text, priority_severity, status_severity
 from ledgerwatch.functions.privacy import redact
+from ledgerwatch.functions.sqlparts import day_sql, strip_sql
 from ledgerwatch.session import job_dir, prepare
 from ledgerwatch.sources.tables import read_table
 
@@ -54,6 +55,24 @@ def ticket_filter(tickets: DataFrame, priorities: Iterable[str] = (), statuses:
     return rows.select(*TICKET_COLUMNS)
 
 
+def ticket_backlog_trend(tickets: DataFrame) -> DataFrame:
+    """Per UTC day of creation and priority: tickets opened, and how many of them are still open.
+
+    Priority and status are trimmed and lower-cased (a blank priority reads as null);
+    tickets whose creation time does not parse have no day and are left out, as in the
+    other daily trends.
+    """
+    return (
+        tickets.withColumn("day", utc_day("created_at"))
+        .where(F.col("day").isNotNull())
+        .groupBy("day", F.nullif(norm_lower("priority"), F.lit("")).alias("priority"))
+        .agg(
+            F.count(F.lit(1)).alias("opened"),
+            count_where(norm_lower("status") == "open").alias("still_open"),
+        )
+    )
+
+
 def redact_descriptions(tickets: DataFrame) -> DataFrame:
     """Ticket descriptions with e-mail addresses and quoted full names scrubbed."""
     return tickets.select("ticket_id", redact(F.col("description")).alias("description"))
@@ -133,6 +152,11 @@ def ticket_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     return ticket_filter(read_table(spark, folder, "support_tickets"))
 
 
+def ticket_backlog_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return ticket_backlog_trend(read_table(spark, folder, "support_tickets"))
+
+
 def redact_text_job(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     return redact_descriptions(read_table(spark, folder, "support_tickets"))
@@ -174,3 +198,12 @@ FROM support_tickets
 TICKET_FILTER_SQL = """
 SELECT ticket_id, title, priority, description, status, created_at FROM support_tickets
 """
+
+TICKET_BACKLOG_TREND_SQL = f"""
+SELECT day, level AS priority, CAST(count(*) AS BIGINT) AS opened,
+       CAST(count_if(lower({strip_sql('status')}) = 'open') AS BIGINT) AS still_open
+FROM (SELECT status, {day_sql('created_at')} AS day,
+             nullif(lower({strip_sql('priority')}), '') AS level FROM support_tickets)
+WHERE day IS NOT NULL
+GROUP BY day, level
+"""

@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.common import count_where, lower_or_empty, norm_lower, normalized_role, parse_time
-from ledgerwatch.functions.sqlparts import day_sql, parse_time_sql
+from ledgerwatch.functions.common import count_where, lower_or_empty, norm_lower, normalized_role, parse_time, strip
+from ledgerwatch.functions.sqlparts import day_sql, parse_time_sql, strip_sql
 from ledgerwatch.session import prepare
 from ledgerwatch.sources.tables import read_table
 
@@ -70,6 +70,37 @@ def workflow_trend(runs: DataFrame) -> DataFrame:
     )
 
 
+def workflow_durations(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per workflow name (trimmed): completed runs and their median and p95 run time.
+
+    A run counts when its status, trimmed and lower-cased, is ``completed`` and both its
+    start and completion times parse. Runs completed before they started are counted in
+    ``out_of_order_runs`` and left out of the timings. Times are in seconds.
+
+    ``percentile_approx`` keeps a bounded, mergeable sketch per name, so the partial
+    aggregate runs before the shuffle and a name holding most of the runs needs no
+    per-name sort; each answer is an actual run time whose rank is within
+    ``n / accuracy`` of the exact rank (exact while a name has fewer than ``accuracy`` runs).
+    """
+    started, completed = parse_time("started_at"), parse_time("completed_at")
+    seconds = (F.unix_micros(completed) - F.unix_micros(started)) / F.lit(1_000_000.0)
+    done = runs.where((norm_lower("status") == "completed") & started.isNotNull() & completed.isNotNull())
+    timed = done.select(strip("workflow_name").alias("workflow_name"), seconds.alias("_s"))
+    in_order = F.when(F.col("_s") >= 0, F.col("_s"))
+    pct = F.percentile_approx(in_order, [0.5, 0.95], accuracy)
+    return timed.groupBy("workflow_name").agg(
+        count_where(F.col("_s") >= 0).alias("completed_runs"),
+        count_where(F.col("_s") < 0).alias("out_of_order_runs"),
+        pct.alias("_p"),
+    ).select(
+        "workflow_name",
+        "completed_runs",
+        "out_of_order_runs",
+        F.col("_p")[0].alias("median_seconds"),
+        F.col("_p")[1].alias("p95_seconds"),
+    )
+
+
 def workflow_search(
     runs: DataFrame,
     workflow_name: str | None = None,
@@ -185,6 +216,10 @@ def workflow_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return workflow_trend(_runs(spark, folder))
 
 
+def workflow_durations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return workflow_durations(_runs(spark, folder))
+
+
 def workflow_search_job(spark: SparkSession, folder: str) -> DataFrame:
     return workflow_search(_runs(spark, folder))
 
