@@ -116,3 +116,14 @@ def test_outcome_summary_counts(spark, sf):
         want[k] = want.get(k, 0) + 1
     got = {(r.day, r.role, r.tool_name, r.label): r.requests for r in G.request_outcome_summary_job(spark, sf).collect()}
     assert got == want
+
+
+def test_normalize_requests_matches_python(spark, sf):
+    from ledgerwatch.operators import requests as R
+
+    rows = pq.read_table(f"{sf}/requests.parquet").to_pylist()
+    want = {}
+    for r in rows:
+        want.setdefault(r["seq"], (r["tool_name"], R.normalize_args(r["tool_name"], r["args"])))
+    got = {r.seq: (r.tool_name, r.args) for r in R.normalize_requests_job(spark, sf).collect()}
+    assert got == want
