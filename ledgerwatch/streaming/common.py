@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -46,3 +48,76 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy("batch_id")
         .parquet(path)
     )
+
+
+# A change log is folded into a compacted base once this many micro-batches have landed
+# after the newest base, so reading the current state never rescans the whole history.
+COMPACT_AFTER_BATCHES = 50
+
+
+def _max_long(df: DataFrame, column: str):
+    return df.agg(F.max(column)).first()[0]
+
+
+def _newest_base(spark: SparkSession, out: str):
+    """The batch id covered by the newest complete base (marked only after it is written)."""
+    return _max_long(read_or_empty(spark, f"{out}/compaction_marks", "upto_batch long"), "upto_batch")
+
+
+def state_from_log(
+    spark: SparkSession,
+    out: str,
+    schema: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    through_batch: int | None = None,
+) -> DataFrame:
+    """Current state of a keyed change log: ``reduce`` over the newest base and later changes.
+
+    ``out/changes`` holds the log (partitioned by ``batch_id``), ``out/compacted`` the bases
+    (partitioned by ``upto_batch``, each the reduced state of every batch up to it) and
+    ``out/compaction_marks`` one row per finished base.
+    ``reduce`` must keep the latest row per key, so reducing a base together with the
+    changes after it equals reducing the whole log. ``through_batch`` stops at that batch.
+    """
+    upto = _newest_base(spark, out)
+    changes = read_or_empty(spark, f"{out}/changes", schema + ", batch_id long")
+    if through_batch is not None:
+        changes = changes.where(F.col("batch_id") <= F.lit(through_batch))
+    if upto is None:
+        return reduce(changes.drop("batch_id"))
+    bases = read_or_empty(spark, f"{out}/compacted", schema + ", upto_batch long")
+    base = bases.where(F.col("upto_batch") == F.lit(upto)).drop("upto_batch")
+    newer = changes.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
+    return reduce(base.unionByName(newer))
+
+
+def compact_log(
+    spark: SparkSession,
+    out: str,
+    schema: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    after_batches: int = COMPACT_AFTER_BATCHES,
+) -> int | None:
+    """Write a new base when ``after_batches`` or more batches follow the newest one.
+
+    Returns the batch id the new base covers, or None when none was due. Bases and the log
+    are only ever added to; older log partitions can be expired by the storage's own
+    retention once a newer base covers them. A rerun rewrites the same base.
+    """
+    last = _max_long(read_or_empty(spark, f"{out}/changes", schema + ", batch_id long"), "batch_id")
+    if last is None:
+        return None
+    upto = _newest_base(spark, out)
+    if last - (-1 if upto is None else upto) < after_batches:
+        return None
+    # Only the batches the base will cover, so a batch landing meanwhile is never half-read.
+    state = state_from_log(spark, out, schema, reduce, through_batch=last)
+    (
+        state.withColumn("upto_batch", F.lit(last).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upto_batch")
+        .parquet(f"{out}/compacted")
+    )
+    spark.createDataFrame([(last,)], "upto_batch long").write.mode("append").parquet(f"{out}/compaction_marks")
+    return last

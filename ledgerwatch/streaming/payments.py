@@ -9,7 +9,8 @@ One streaming query serves three views:
 * A ``foreachBatch`` sink takes, per touched id, the current row (the greatest delivery)
   and the row that was current before this batch (the greatest delivery of earlier
   batches), both with built-in array functions. It appends the current rows to a change
-  log partitioned by batch id (the keyed snapshot is the latest change per id), folds
+  log partitioned by batch id (the keyed snapshot is the latest change per id, read from
+  a compacted base plus the batches after it), folds
   old -/new + contributions into a small versioned per-day, per-status summary, and opens
   a ticket the first time a day's failed count reaches the threshold.
 
@@ -31,7 +32,15 @@ from ledgerwatch.operators.tables import UPSERT_BY_KEY_SQL
 from ledgerwatch.plans.pipelines import DEFAULT_THRESHOLD, SPIKE_DETECTION_SQL, spike_tickets
 from ledgerwatch.session import job_dir, prepare
 from ledgerwatch.sources.tables import stream_path
-from ledgerwatch.streaming.common import read_or_empty, read_stream, run_until_caught_up, write_batch
+from ledgerwatch.streaming.common import (
+    COMPACT_AFTER_BATCHES,
+    compact_log,
+    read_or_empty,
+    read_stream,
+    run_until_caught_up,
+    state_from_log,
+    write_batch,
+)
 
 SUMMARY_SCHEMA = "day date, status string, total_count long, total_amount decimal(38,2)"
 # Delivery order: loaded_at, then every column in table order (nulls first), as in
@@ -125,12 +134,24 @@ def summary_now(spark: SparkSession, out: str) -> DataFrame:
     return _latest_version(spark, f"{out}/summary", SUMMARY_SCHEMA, 1 << 62)
 
 
+CHANGE_SCHEMA = (
+    "transaction_id string, customer_id string, amount decimal(18,2), currency string, status string, "
+    "failure_reason string, created_at string, loaded_at timestamp"
+)
+
+
+def _latest_rows(changes: DataFrame) -> DataFrame:
+    return current_payments(changes).select(*PAYMENT_COLUMNS)
+
+
+def compact_snapshot(spark: SparkSession, out: str, after_batches: int = COMPACT_AFTER_BATCHES):
+    """Fold the change log into a base of one row per payment once enough batches have landed."""
+    return compact_log(spark, out, CHANGE_SCHEMA, _latest_rows, after_batches)
+
+
 def snapshot_now(spark: SparkSession, out: str) -> DataFrame:
     """The keyed snapshot: the latest change of every transaction id."""
-    changes = read_or_empty(spark, f"{out}/changes", "transaction_id string, customer_id string, "
-                            "amount decimal(18,2), currency string, status string, failure_reason string, "
-                            "created_at string, loaded_at timestamp, batch_id long")
-    return current_payments(changes.drop("batch_id")).select(*PAYMENT_COLUMNS)
+    return state_from_log(spark, out, CHANGE_SCHEMA, _latest_rows)
 
 
 # ---------------------------------------------------------------------------------------
@@ -144,6 +165,7 @@ def _stream_dir(spark: SparkSession, folder: str, threshold: int) -> str:
 def _run(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> str:
     out = _stream_dir(spark, folder, threshold)
     run_payment_stream(spark, stream_path(folder, "payments"), out, threshold)
+    compact_snapshot(spark, out)
     return out
 
 
