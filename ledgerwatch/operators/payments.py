@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.common import (
     count_where,
     lower_or_empty,
+    norm_lower,
     parse_time,
     percent,
     strip,
 )
 from ledgerwatch.functions.formatting import label_text, minute_text
-from ledgerwatch.functions.sqlparts import CURRENT_PAYMENTS_SQL, day_sql, parse_time_sql, pct_sql
+from ledgerwatch.functions.sqlparts import CURRENT_PAYMENTS_SQL, day_sql, parse_time_sql, pct_sql, strip_sql
 from ledgerwatch.session import prepare
 from ledgerwatch.sources.tables import read_table
 
@@ -199,6 +200,26 @@ def recent_failed_transactions(current: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def failure_reason_breakdown(current: DataFrame) -> DataFrame:
+    """Per UTC day and failure reason: current failed payments, their amount and share of the day.
+
+    A payment is failed when its status, trimmed and lower-cased, is ``failed``. The reason
+    is trimmed and lower-cased so spellings that differ only in case or padding group
+    together; a missing or blank reason reads ``Unspecified``. Payments whose time does
+    not parse have no day and are left out, as in the other daily views. The share is
+    taken over the day's few reason rows, after the aggregation.
+    """
+    reason = F.coalesce(F.nullif(norm_lower("failure_reason"), F.lit("")), F.lit("Unspecified"))
+    per_reason = (
+        with_day(current)
+        .where((norm_lower("status") == "failed") & F.col("day").isNotNull())
+        .groupBy("day", reason.alias("reason"))
+        .agg(F.count(F.lit(1)).alias("failed_payments"), _money_sum().alias("failed_amount"))
+    )
+    day_total = F.sum("failed_payments").over(Window.partitionBy("day"))
+    return per_reason.withColumn("share", percent(F.col("failed_payments"), day_total))
+
+
 def daily_series(current: DataFrame, value_column: str | None = "amount") -> DataFrame:
     """Per UTC day, the sum of a column (non-numbers count 0) or the row count.
 
@@ -306,6 +327,10 @@ def recent_failed_transactions_job(spark: SparkSession, folder: str) -> DataFram
     return recent_failed_transactions(load_current(spark, folder))
 
 
+def failure_reason_breakdown_job(spark: SparkSession, folder: str) -> DataFrame:
+    return failure_reason_breakdown(load_current(spark, folder))
+
+
 def daily_series_job(spark: SparkSession, folder: str) -> DataFrame:
     return daily_series(load_current(spark, folder))
 
@@ -416,3 +441,15 @@ SELECT transaction_id, created_at, CAST(created_ts AS TIMESTAMP) AS created_ts,
        CAST(created_ts AS DATE) AS date_bucket
 FROM p WHERE created_ts IS NOT NULL
 """
+
+FAILURE_REASON_BREAKDOWN_SQL = f"""
+WITH {_CUR},
+f AS (SELECT {day_sql('created_at')} AS day,
+             coalesce(nullif(lower({strip_sql('failure_reason')}), ''), 'Unspecified') AS label, amount
+      FROM cur WHERE lower({strip_sql('status')}) = 'failed'),
+g AS (SELECT day, label, count(*) AS n, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS amount
+      FROM f WHERE day IS NOT NULL GROUP BY day, label)
+SELECT day, label AS reason, CAST(n AS BIGINT) AS failed_payments, amount AS failed_amount,
+       {pct_sql('n', 'sum(n) OVER (PARTITION BY day)')} AS share
+FROM g
+"""
