@@ -124,3 +124,13 @@ def test_ticket_backlog_small(spark):
     )
     got = {(str(r.day), r.priority): (r.opened, r.still_open) for r in T.ticket_backlog_trend(tickets).collect()}
     assert got == {("2026-06-01", "high"): (2, 2), ("2026-06-02", "high"): (1, 0), ("2026-06-01", None): (1, 0)}
+
+
+def test_workflow_durations_only_out_of_order(spark):
+    runs = spark.createDataFrame(
+        [("WF-1", "recon", "completed", "2026-06-01T10:00:00", "2026-06-01T09:00:00")],
+        "workflow_id string, workflow_name string, status string, started_at string, completed_at string",
+    )
+    (row,) = W.workflow_durations(runs).collect()
+    assert (row.workflow_name, row.completed_runs, row.out_of_order_runs) == ("recon", 0, 1)
+    assert row.median_seconds is None and row.p95_seconds is None
