@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -27,65 +28,20 @@ from ledgerwatch.llm.corpus import read_corpus, texts_of
 
 # Contractions, words, numbers, runs of other signs, and white space; a text's pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Ranks that share one word of bits.
-_LEAF_BITS = 8
-_LEAF_MASK = (1 << _LEAF_BITS) - 1
+# The same for texts that are all ASCII, which the standard library splits twice as fast.
+_ASCII_SPLIT = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+).findall
 # Pre-tokens that a worker remembers; when they are reached, the next as many are kept
 # beside them, so that frequent ones are never forgotten.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 350_000
 # Longer pre-tokens are encoded each time, so that the cache stays small.
 CACHED_CHARS = 64
 
-
-class RankQueue:
-    """Positions by merge rank, lowest rank first and leftmost first within a rank."""
-
-    __slots__ = ("_buckets", "_leaves", "_top")
-
-    def __init__(self, ranks: list[int | None]) -> None:
-        """Starts with every position of ``ranks`` that has a rank."""
-        buckets: dict[int, list[int]] = {}
-        leaves: dict[int, int] = {}
-        top = 0
-        for position, rank in enumerate(ranks):
-            if rank is None:
-                continue
-            if rank in buckets:
-                buckets[rank].append(position)
-                continue
-            buckets[rank] = [position]
-            leaf = rank >> _LEAF_BITS
-            leaves[leaf] = leaves.get(leaf, 0) | 1 << (rank & _LEAF_MASK)
-            top |= 1 << leaf
-        self._top, self._leaves, self._buckets = top, leaves, buckets
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self._buckets[rank] = [position]
-        leaf = rank >> _LEAF_BITS
-        self._leaves[leaf] = self._leaves.get(leaf, 0) | 1 << (rank & _LEAF_MASK)
-        self._top |= 1 << leaf
-
-    def pop(self) -> tuple[int, int] | None:
-        """The lowest rank and its leftmost position; None when nothing waits."""
-        top = self._top
-        if not top:
-            return None
-        leaf = (top & -top).bit_length() - 1
-        bits = self._leaves[leaf]
-        rank = leaf << _LEAF_BITS | (bits & -bits).bit_length() - 1
-        bucket = self._buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        position = bucket.pop()
-        bits &= bits - 1
-        self._leaves[leaf] = bits
-        if not bits:
-            self._top = top & (top - 1)
-        return rank, position
+# Ranks that share one word of bits, and the bits by their place.
+_LEAF_BITS = 8
+_LEAF_MASK = (1 << _LEAF_BITS) - 1
+_BIT = [1 << i for i in range(1 << _LEAF_BITS)]
 
 
 class ByteBpe:
@@ -93,65 +49,120 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._bytes = {i: b for b, i in ranks.items()}
+        # Every token's bytes one after another, and where each of them starts and how long it is.
+        tokens = sorted(ranks, key=ranks.__getitem__)
+        self._octets = np.frombuffer(b"".join(tokens), np.uint8)
+        self._lengths = np.zeros(max(ranks.values(), default=0) + 1, np.int64)
+        self._lengths[sorted(ranks.values())] = [len(token) for token in tokens]
+        self._starts = np.cumsum(self._lengths) - self._lengths
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._seen: dict[str, tuple[int, ...]] = {}
+        # Ids are kept as 32-bit numbers in bytes: compact, joined without a loop, and of no
+        # interest to Python's garbage collector.
+        self._seen: dict[str, bytes] = {}
         self._seen_before = self._seen
-
-    def encode_pretoken(self, piece: bytes) -> tuple[int, ...]:
-        ranks = self._ranks
-        whole = ranks.get(piece)
+        # The queue is empty after every pre-token, so all of them use the same one. A bucket
+        # holds None, one position, or a heap of several.
+        highest = max(ranks.values(), default=0)
+        self._buckets: list[int | list[int] | None] = [None] * (highest + 1)
+        self._leaves = [0] * ((highest >> _LEAF_BITS) + 1)
+
+    def encode_pretoken(self, piece: bytes) -> list[int]:
+        rank_of, buckets, leaves = self._ranks.get, self._buckets, self._leaves
+        whole = rank_of(piece)
         if whole is not None:
-            return (whole,)
-        size = len(piece)
+            return [whole]
+        size, top = len(piece), 0
         # Part i starts at byte i and ends where the next part starts.
         after = list(range(1, size + 2))
         before = list(range(-1, size))
-        pair: list[int | None] = [ranks.get(piece[i : i + 2]) for i in range(size - 1)]
+        pair = [rank_of(piece[i : i + 2]) for i in range(size - 1)]
         pair.append(None)
-        queue = RankQueue(pair)
-        while entry := queue.pop():
-            rank, left = entry
+        waiting = enumerate(pair)
+        while True:
+            for position, rank in waiting:
+                if rank is None:
+                    continue
+                bucket = buckets[rank]
+                if bucket is None:
+                    buckets[rank] = position
+                    leaf = rank >> _LEAF_BITS
+                    leaves[leaf] |= _BIT[rank & _LEAF_MASK]
+                    top |= 1 << leaf
+                elif type(bucket) is list:
+                    heappush(bucket, position)
+                else:
+                    buckets[rank] = [bucket, position] if bucket < position else [position, bucket]
+            if not top:
+                break
+            # Find-first-set twice: the lowest leaf with a bit, and the lowest bit in it.
+            leaf = (top & -top).bit_length() - 1
+            bits = leaves[leaf]
+            rank = (leaf << _LEAF_BITS) + (bits & -bits).bit_length() - 1
+            left = buckets[rank]
+            if type(left) is list:
+                bucket, left = left, heappop(left)
+                if len(bucket) == 1:
+                    buckets[rank] = bucket[0]
+            else:
+                buckets[rank] = None
+                leaves[leaf] = bits = bits & (bits - 1)
+                if not bits:
+                    top &= top - 1
             if pair[left] != rank:
-                continue  # a merge nearby has changed or swallowed this pair
+                waiting = ()
+                continue  # stale: a merge nearby has changed or swallowed this pair
             right = after[left]
-            end = after[right]
+            after[left] = end = after[right]
             pair[right] = None
-            after[left] = end
             if end < size:
                 before[end] = left
-                new = pair[left] = ranks.get(piece[left : after[end]])
-                if new is not None:
-                    queue.push(new, left)
+                new = pair[left] = rank_of(piece[left : after[end]])
             else:
-                pair[left] = None
+                new = pair[left] = None
             previous = before[left]
-            if previous >= 0:
-                new = pair[previous] = ranks.get(piece[previous:end])
-                if new is not None:
-                    queue.push(new, previous)
+            if previous < 0:
+                waiting = ((left, new),)
+            else:
+                pair[previous] = earlier = rank_of(piece[previous:end])
+                waiting = ((previous, earlier), (left, new))
         ids, start = [], 0
         while start < size:
-            ids.append(ranks[piece[start : after[start]]])
-            start = after[start]
-        return tuple(ids)
-
-    def encode(self, text: str) -> array:
-        ids, seen = array("i"), self._seen
-        for piece in self._split(text):
-            known = seen.get(piece)
-            if known is None:
-                known = self._seen_before.get(piece) or self.encode_pretoken(piece.encode())
-                if len(piece) <= CACHED_CHARS:
-                    if len(seen) >= CACHE_ENTRIES:
-                        self._seen_before, self._seen = seen, {}
-                        seen = self._seen
-                    seen[piece] = known
-            ids.extend(known)
+            end = after[start]
+            ids.append(rank_of(piece[start:end]))
+            start = end
         return ids
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, ids))
+    def encode(self, text: str) -> np.ndarray:
+        pieces, seen = (_ASCII_SPLIT if text.isascii() else self._split)(text), self._seen
+        known = list(map(seen.get, pieces))
+        if None in known:
+            if len(seen) >= CACHE_ENTRIES:
+                self._seen_before, self._seen = seen, {}
+                seen = self._seen
+            for i, ids in enumerate(known):
+                if ids is None:
+                    piece = pieces[i]
+                    known[i] = ids = seen.get(piece) or self._seen_before.get(piece) or self._ids(piece)
+                    if len(piece) <= CACHED_CHARS:
+                        seen[piece] = ids
+        return np.frombuffer(b"".join(known), np.int32)
+
+    def _ids(self, piece: str) -> bytes:
+        return array("i", self.encode_pretoken(piece.encode())).tobytes()
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that ids stand for, as one array."""
+        lengths = self._lengths[ids]
+        ends = np.cumsum(lengths)
+        shift = np.repeat(self._starts[ids] - ends + lengths, lengths)
+        return self._octets[shift + np.arange(len(shift))]
+
+    def decoded_rows(self, rows: list[np.ndarray]) -> pa.BinaryArray:
+        """What each array of ids decodes to."""
+        octets = [self.decode(ids) for ids in rows]
+        ends = np.cumsum([0, *map(len, octets)], dtype=np.int32)
+        data = np.concatenate([*octets, np.empty(0, np.uint8)])
+        return pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(data)])
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -164,36 +175,39 @@ def _worker_bpe(shared: Broadcast) -> ByteBpe:
     return ByteBpe(read_ranks(shared.value))
 
 
-def bpe_functions(spark: SparkSession, rank_file: str):
-    """``(encode, decode)`` for text and id-array columns.
+def _shared_ranks(spark: SparkSession, rank_file: str) -> Broadcast:
+    """A rank file's content (under a megabyte), read on the driver and shipped to the tasks."""
+    with open(rank_file, "rb") as f:
+        return spark.sparkContext.broadcast(f.read())
+
 
-    ``encode`` gives the ids of a text as ``array<int>`` (null and empty text: no ids);
-    ``decode`` gives the bytes of an id array. The rank file is read on the driver and
-    shipped to the tasks.
+def encoder(spark: SparkSession, rank_file: str):
+    """A function from a text column to ``struct<ids: array<int>, decoded: binary>``.
+
+    ``decoded`` is what the ids decode to. Null and empty texts have no ids.
     """
-    with open(rank_file, "rb") as f:
-        shared = spark.sparkContext.broadcast(f.read())
+    shared = _shared_ranks(spark, rank_file)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
     def encode(text: pa.Array) -> pa.Array:
-        bpe, ids, ends = _worker_bpe(shared), array("i"), [0]
-        for t in texts_of(text):
-            ids.extend(bpe.encode(t))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
-
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
         bpe = _worker_bpe(shared)
-        return pa.array([bpe.decode(row.tolist()) for row in _rows(ids)], pa.binary())
+        ids = [bpe.encode(t) for start in range(0, len(text), 256) for t in texts_of(text.slice(start, 256))]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+        return pa.StructArray.from_arrays([lists, bpe.decoded_rows(ids)], ["ids", "decoded"])
 
-    # Marked so that Spark keeps the encoded column instead of encoding again to decode it.
-    return encode.asNondeterministic(), decode
+    return encode.asNondeterministic()
 
 
-def _rows(ids: pa.ListArray):
-    values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-    return (values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True))
+def decoder(spark: SparkSession, rank_file: str):
+    """A function from an ``array<int>`` column of ids to the bytes that they stand for; null has none."""
+    shared = _shared_ranks(spark, rank_file)
+
+    @F.arrow_udf("binary")
+    def decode(ids: pa.Array) -> pa.Array:
+        return _worker_bpe(shared).decoded_rows([np.array(row or [], np.int32) for row in ids.to_pylist()])
+
+    return decode
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -202,8 +216,9 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     Columns of these names that ``docs`` already has are replaced. Null and empty texts
     have no ids and decode to no bytes.
     """
-    encode, decode = bpe_functions(docs.sparkSession, rank_file)
-    return docs.withColumn("ids", encode(F.col("text"))).withColumn("decoded", decode(F.col("ids")))
+    others = [F.col(f"`{name}`") for name in docs.columns if name.lower() not in ("ids", "decoded")]
+    encode = encoder(docs.sparkSession, rank_file)
+    return docs.select(*others, encode(F.col("text")).alias("decoded")).select(*others, "decoded.ids", "decoded.decoded")
 
 
 def byte_bpe_digests(docs: DataFrame, rank_file: str) -> DataFrame:
