@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,6 +32,7 @@ from ledgerwatch.session import shared_root
 SPLIT_BYTES = 16_000_000
 # A writing task starts a new file when one has reached this size.
 FILE_BYTES = 512_000_000
+LIST_FILES = 4
 _READ_BYTES = 1 << 20
 _MAGIC = b"\x1f\x8b\x08"
 _ID_PREFIX = "urn:page:"
@@ -61,6 +63,13 @@ def with_first_copies(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     return pages.join(firsts, "digest", "left").select("page_id", "url", "html", "digest", "first_id")
 
 
+def _rows(batches: Iterator[pa.RecordBatch], at_once: int = 100) -> Iterator[dict]:
+    """The rows of record batches, of which only a few are Python objects at any time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, at_once):
+            yield from batch.slice(start, at_once).to_pylist()
+
+
 def _record(row: dict, date: str) -> bytes:
     payload = row["html"].encode()
     digest = base64.b32encode(bytes.fromhex(row["digest"])).decode()
@@ -101,16 +110,15 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         store.create_dir(root)
         files: list[tuple[str, int]] = []
         out, name, size = None, "", 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                if out is None:
-                    name, size = f"pages-{uuid.uuid4().hex}.warc.gz", 0
-                    out = store.open_output_stream(f"{root}/{name}", compression=None)
-                size += out.write(_record(row, date))
-                if size >= FILE_BYTES:
-                    out.close()
-                    files.append((f"{folder}/{name}", size))
-                    out = None
+        for row in _rows(batches):
+            if out is None:
+                name, size = f"pages-{uuid.uuid4().hex}.warc.gz", 0
+                out = store.open_output_stream(f"{root}/{name}", compression=None)
+            size += out.write(_record(row, date))
+            if size >= FILE_BYTES:
+                out.close()
+                files.append((f"{folder}/{name}", size))
+                out = None
         if out is not None:
             out.close()
             files.append((f"{folder}/{name}", size))
@@ -118,7 +126,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             {"path": pa.array([f for f, _ in files], pa.string()), "length": pa.array([n for _, n in files], pa.int64())}
         )
 
-    return written(with_first_copies(pages).mapInArrow(write, "path string, length long"), "archives")
+    # The list is dealt to a few tasks, so that it doesn't become a file for each archive.
+    files = with_first_copies(pages).mapInArrow(write, "path string, length long").repartition(LIST_FILES)
+    return written(files, "archives")
 
 
 def _member(data: bytes, source, complete: bool = True) -> tuple[bytes, bytes]:
@@ -198,7 +208,8 @@ def read_archives(files: DataFrame, with_payload: bool = True, split_bytes: int
     splits = files.select(
         "path", "length", F.explode(F.expr(f"sequence(0L, greatest(length - 1, 0L), {split_bytes}L)")).alias("start")
     )
-    tasks = splits.count()
+    # Small archives share a task.
+    tasks = math.ceil((files.agg(F.sum("length")).first()[0] or 0) / split_bytes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
