@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.common import count_where, lower_or_empty, norm_lower, normalized_role, parse_time, strip
 from ledgerwatch.functions.sqlparts import day_sql, parse_time_sql, strip_sql
-from ledgerwatch.session import prepare
+from ledgerwatch.session import job_dir, prepare
 from ledgerwatch.sources.tables import read_table
 
 RUN_COLUMNS = [
@@ -232,8 +232,15 @@ def workflow_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     return workflow_filter(_runs(spark, folder))
 
 
+def rejects_path(spark: SparkSession, folder: str) -> str:
+    return job_dir(spark, "workflow_transition", folder) + "/rejects"
+
+
 def workflow_transition_job(spark: SparkSession, folder: str) -> DataFrame:
-    return workflow_transition(_runs(spark, folder), read_table(spark, folder, "workflow_updates"))
+    """Apply the status updates; those that can't be applied are written with their reason."""
+    runs, updates = _runs(spark, folder), read_table(spark, folder, "workflow_updates")
+    rejected_updates(runs, updates).write.mode("overwrite").parquet(rejects_path(spark, folder))
+    return workflow_transition(runs, updates)
 
 
 def workflow_start_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,15 +164,18 @@ def _finish(runs: DataFrame, status: F.Column, summary: F.Column, store: str) ->
 
 
 def _tracked(spark, folder, runs: DataFrame, work, status: F.Column, summary: F.Column) -> None:
-    """Record ``started``, run ``work``; record ``failed`` and re-raise if it fails."""
+    """Record ``started``, run ``work``; record ``failed`` and re-raise if it fails.
+
+    ``work`` may return a DataFrame by ``day`` with columns that ``status`` and ``summary`` use.
+    """
     store = run_store(spark, folder)
-    append_new_runs(runs, store)
+    append_new_runs(runs, store, again=True)
     try:
-        work()
+        outcome = work()
     except Exception:
         _finish(runs, F.lit("failed"), F.lit("The run stopped on an error."), store)
         raise
-    _finish(runs, status, summary, store)
+    _finish(runs if outcome is None else runs.join(outcome, "day"), status, summary, store)
 
 
 # ---------------------------------------------------------------------------------------
@@ -279,27 +282,17 @@ CSV_OPTIONS = {
 }
 
 
-# Target size of one export file; a busy day is split over several files and tasks.
-ROWS_PER_EXPORT_FILE = 1_000_000
-
-
 def export_path(out: str, day) -> str:
     return f"{out}/exports/day={day}"
 
 
-def write_exports(rows: DataFrame, manifest: DataFrame, out: str) -> None:
+def write_exports(rows: DataFrame, manifest: DataFrame, out: str, files_per_day: int = 1) -> None:
     """Header-first UTF-8 CSV per day; days without rows get a header-only file.
 
-    Each day is spread over ``ceil(rows / ROWS_PER_EXPORT_FILE)`` files (and tasks), sized
-    from the manifest's counts, so a day holding a large share of the rows is not one task.
+    A day is written by one task into one file. Where days are too large for that, more
+    ``files_per_day`` spread each of them over as many tasks and files.
     """
-    files = manifest.select(
-        "day", F.greatest(F.lit(1), F.ceil(F.col("rows_exported") / ROWS_PER_EXPORT_FILE)).alias("_files")
-    )
-    # One row per requested day: a calendar-bounded frame, safe to broadcast.
-    salted = rows.join(F.broadcast(files), "day").withColumn(
-        "_part", F.pmod(F.xxhash64("transaction_id"), F.col("_files"))
-    )
+    salted = rows.withColumn("_part", F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_day)))
     writer = (
         salted.repartition("day", "_part")
         .select("day", *EXPORT_COLUMNS)
@@ -318,7 +311,9 @@ def write_exports(rows: DataFrame, manifest: DataFrame, out: str) -> None:
     )
 
 
-def failed_transactions_export_job(spark: SparkSession, folder: str, days: Iterable | None = None) -> DataFrame:
+def failed_transactions_export_job(
+    spark: SparkSession, folder: str, days: Iterable | None = None, files_per_day: int = 1
+) -> DataFrame:
     """Export each requested day's failed payments, record a manifest, track the runs."""
     current = load_current(spark, folder).persist()
     try:
@@ -333,7 +328,7 @@ def failed_transactions_export_job(spark: SparkSession, folder: str, days: Itera
         rows = failed_rows(current, wanted)
         runs = _runs_for(wanted, "export_failed_transactions_csv", F.col("day").cast("string"))
         _tracked(
-            spark, folder, runs, lambda: write_exports(rows, manifest, out),
+            spark, folder, runs, lambda: write_exports(rows, manifest, out, files_per_day),
             F.lit("completed"), F.lit("Failed payments exported."),
         )
     finally:
@@ -374,16 +369,20 @@ def incident_workflow_job(
         wanted = requested_days(spark, current, days)
         out = job_dir(spark, "incident_workflow", folder)
         target = f"{out}/decisions/threshold={threshold}"
-        incident_decisions(current, wanted, threshold).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("day").parquet(target)
-        decisions = spark.read.parquet(target).join(wanted, "day", "left_semi").withColumn("threshold", F.lit(threshold))
         runs = _runs_for(
-            decisions, "run_failed_transaction_incident_workflow",
+            wanted, "run_failed_transaction_incident_workflow",
             F.concat_ws(":", F.col("day").cast("string"), F.lit(str(threshold))),
-        ).join(decisions.select("day", "run_status", "ticket_id", "failed_count"), "day")
+        )
+
+        def decided() -> DataFrame:
+            stored = spark.read.parquet(target).join(wanted, "day", "left_semi")
+            return stored.withColumn("threshold", F.lit(threshold))
 
-        def work():
+        def work() -> DataFrame:
+            incident_decisions(current, wanted, threshold).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("day").parquet(target)
+            decisions = decided()
             tickets = spike_tickets(decisions, "incident")
             append_new_tickets(tickets, f"{out}/tickets")
             hits = decisions.where("incident_detected")
@@ -413,6 +412,7 @@ def incident_workflow_job(
                 )
             )
             write_reports(report, f"{out}/reports/threshold={threshold}")
+            return decisions.select("day", "run_status", "ticket_id")
 
         summary = F.when(
             F.col("run_status") == "completed",
@@ -421,7 +421,7 @@ def incident_workflow_job(
         _tracked(spark, folder, runs, work, F.col("run_status"), summary)
     finally:
         current.unpersist()
-    return decisions.select("day", "threshold", "failed_count", "incident_detected", "run_status", "ticket_id")
+    return decided().select("day", "threshold", "failed_count", "incident_detected", "run_status", "ticket_id")
 
 
 def tickets_title(day: F.Column) -> F.Column:

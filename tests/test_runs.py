@@ -31,7 +31,28 @@ def test_failed_write_marks_run_failed(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(PL, "write_reports", broken)
     with pytest.raises(OSError):
-        PL.daily_ops_report_job(spark, seed, days=[dt.date(2026, 6, 10)])
+        PL.daily_ops_report_job(spark, seed, days=[dt.date(2026, 6, 5)])
     runs = current_runs(spark, run_store(spark, seed)).collect()
     assert [r.status for r in runs] == ["failed"]
     assert runs[0].completed_at is not None
+
+
+def test_each_attempt_counts(spark, tmp_path, monkeypatch):
+    seed = write_seed(spark, str(tmp_path / "seed"))
+    day, write_reports = [dt.date(2026, 6, 5)], PL.write_reports
+
+    def status():
+        (run,) = current_runs(spark, run_store(spark, seed)).collect()
+        return run.status
+
+    def broken(*_args, **_kwargs):
+        raise OSError("disk full (made up for the test)")
+
+    for works, expected in ((True, "completed"), (False, "failed"), (True, "completed")):
+        monkeypatch.setattr(PL, "write_reports", write_reports if works else broken)
+        if works:
+            PL.incident_workflow_job(spark, seed, days=day, threshold=2)
+        else:
+            with pytest.raises(OSError):
+                PL.incident_workflow_job(spark, seed, days=day, threshold=2)
+        assert status() == expected

@@ -10,7 +10,7 @@ from ledgerwatch.plans import pipelines as PL
 from ledgerwatch.session import job_dir
 from tests.seed import write_seed
 
-D9, D10, D11 = dt.date(2026, 6, 9), dt.date(2026, 6, 10), dt.date(2026, 6, 11)
+D4, D5, D6 = dt.date(2026, 6, 4), dt.date(2026, 6, 5), dt.date(2026, 6, 6)
 
 
 @pytest.fixture(scope="module")
@@ -21,54 +21,55 @@ def seed(spark, tmp_path_factory):
 def test_summary(spark, seed):
     got = {(r.day, r.status): (r.total_count, r.total_amount) for r in P.transaction_summary_job(spark, seed).collect()}
     assert got == {
-        (D9, "successful"): (2, Decimal("580.95")),
-        (D9, "failed"): (2, Decimal("3075.40")),
-        (D10, "successful"): (2, Decimal("2200.49")),
-        (D10, "pending"): (2, Decimal("1800.00")),
-        (D10, "failed"): (7, Decimal("33670.24")),
+        (D4, "successful"): (3, Decimal("1038.25")),
+        (D4, "failed"): (1, Decimal("10.00")),
+        (D4, "pending"): (1, Decimal("8.00")),
+        (D5, "successful"): (2, Decimal("175.00")),
+        (D5, "pending"): (1, Decimal("40.00")),
+        (D5, "failed"): (4, Decimal("93.25")),
     }
 
 
 def test_kpis_and_trends(spark, seed):
     k = P.transaction_kpis_job(spark, seed).first()
-    assert (k.total, k.successful, k.failed, k.pending) == (15, 4, 9, 2)
-    assert (k.total_amount, k.cleared_pct, k.exception_pct) == (Decimal("41327.08"), 26.7, 60.0)
+    assert (k.total, k.successful, k.failed, k.pending) == (12, 5, 5, 2)
+    assert (k.total_amount, k.cleared_pct, k.exception_pct) == (Decimal("1364.50"), 41.7, 41.7)
     trend = [(r.day, r.total, r.failed_pct) for r in P.failed_rate_trend_job(spark, seed).collect()]
-    assert trend == [(D9, 4, 50.0), (D10, 11, 63.6)]
+    assert trend == [(D4, 5, 20.0), (D5, 7, 57.1)]
 
 
 def test_latest_payment_ties(spark, seed):
     got = {r.customer_id: (r.transaction_id, r.status) for r in C.customer_payment_status_job(spark, seed).collect()}
-    assert got["CUST002"] == ("TXN002", "failed")
-    assert [got[c][0] for c in ("CUST001", "CUST004", "CUST005")] == ["TXN004", "TXN011", "TXN012"]
+    assert got["CUST101"] == ("PAY-B", "failed")
+    assert [got[c][0] for c in ("CUST102", "CUST103", "CUST105")] == ["PAY-L", "PAY-F", "PAY-J"]
 
 
 def test_failed_rows(spark, seed):
-    got = {r.transaction_id for r in P.failed_transactions_job(spark, seed).where("day = date'2026-06-10'").collect()}
-    assert got == {"TXN002", "TXN003", "TXN006", "TXN007", "TXN008", "TXN009", "TXN010"}
+    got = {r.transaction_id for r in P.failed_transactions_job(spark, seed).where("day = date'2026-06-05'").collect()}
+    assert got == {"PAY-B", "PAY-F", "PAY-H", "PAY-J"}
 
 
 def test_spike_detection(spark, seed):
     got = {r.day: (r.failed_count, r.incident_detected) for r in PL.spike_detection_job(spark, seed).collect()}
-    assert got == {D9: (2, True), D10: (7, True)}
+    assert got == {D4: (1, False), D5: (4, True)}
     tickets = spark.read.parquet(job_dir(spark, "spike_detection", seed) + "/tickets")
-    assert tickets.count() == 2
+    assert tickets.count() == 1
     PL.spike_detection_job(spark, seed)
-    assert tickets.count() == 2
+    assert tickets.count() == 1
 
 
 def test_incident_workflow(spark, seed):
     from ledgerwatch.plans.tracking import current_runs, run_store
 
     for _ in range(2):  # a rerun must not duplicate anything
-        got = {r.day: r for r in PL.incident_workflow_job(spark, seed, days=[D9, D10, D11], threshold=3).collect()}
-    assert (got[D9].run_status, got[D9].ticket_id) == ("no_action_required", None)
-    assert got[D10].run_status == "completed" and got[D10].ticket_id.startswith("TICKET-")
-    assert (got[D11].failed_count, got[D11].incident_detected) == (0, False)
+        got = {r.day: r for r in PL.incident_workflow_job(spark, seed, days=[D4, D5, D6], threshold=3).collect()}
+    assert (got[D4].run_status, got[D4].ticket_id) == ("no_action_required", None)
+    assert got[D5].run_status == "completed" and got[D5].ticket_id.startswith("TICKET-")
+    assert (got[D6].failed_count, got[D6].incident_detected) == (0, False)
     out = job_dir(spark, "incident_workflow", seed)
     assert spark.read.parquet(out + "/tickets").count() == 1
     reports = spark.read.json(out + "/reports/threshold=3").collect()
-    assert len(reports) == 1 and len(reports[0].failed_transactions) == 7
+    assert len(reports) == 1 and len(reports[0].failed_transactions) == 4
     runs = current_runs(spark, run_store(spark, seed)).where(
         "workflow_name = 'run_failed_transaction_incident_workflow'").collect()
     assert sorted(r.status for r in runs) == ["completed", "no_action_required", "no_action_required"]
@@ -76,19 +77,19 @@ def test_incident_workflow(spark, seed):
 
 
 def test_daily_report_empty_day(spark, seed):
-    got = {r.day: r for r in PL.daily_ops_report_job(spark, seed, days=[D10, D11]).collect()}
-    assert got[D11].failed_transaction_count == 0 and got[D11].summary == [] and got[D11].failed_transactions == []
-    assert got[D10].failed_transaction_count == 7
-    assert [s.status for s in got[D10].summary] == ["failed", "pending", "successful"]
-    assert [t.transaction_id for t in got[D10].failed_transactions] == sorted(
-        t.transaction_id for t in got[D10].failed_transactions)
-    assert got[D10].report_id.startswith("REPORT-20260610-")
+    got = {r.day: r for r in PL.daily_ops_report_job(spark, seed, days=[D5, D6]).collect()}
+    assert got[D6].failed_transaction_count == 0 and got[D6].summary == [] and got[D6].failed_transactions == []
+    assert got[D5].failed_transaction_count == 4
+    assert [s.status for s in got[D5].summary] == ["failed", "pending", "successful"]
+    assert [t.transaction_id for t in got[D5].failed_transactions] == sorted(
+        t.transaction_id for t in got[D5].failed_transactions)
+    assert got[D5].report_id.startswith("REPORT-20260605-")
 
 
 def test_export_files(spark, seed):
-    got = {r.day: r for r in PL.failed_transactions_export_job(spark, seed, days=[D10, D11]).collect()}
-    assert (got[D10].rows_exported, got[D11].rows_exported) == (7, 0)
-    for day, n in ((D10, 7), (D11, 0)):
+    got = {r.day: r for r in PL.failed_transactions_export_job(spark, seed, days=[D5, D6]).collect()}
+    assert (got[D5].rows_exported, got[D6].rows_exported) == (4, 0)
+    for day, n in ((D5, 4), (D6, 0)):
         folder = got[day].export_path
         files = [f for f in os.listdir(folder) if f.endswith(".csv")]
         lines = []
@@ -97,14 +98,14 @@ def test_export_files(spark, seed):
                 text = fh.read().decode("utf-8")
             assert text.startswith("transaction_id,customer_id,amount,currency,failure_reason,created_at\r\n")
             lines += [x for x in text.split("\r\n")[1:] if x]
-        assert len(lines) == n
+        assert len(files) == 1 and len(lines) == n
 
 
 def test_manifest_keeps_other_days(spark, seed):
-    PL.failed_transactions_export_job(spark, seed, days=[D9])
-    PL.failed_transactions_export_job(spark, seed, days=[D10])
+    PL.failed_transactions_export_job(spark, seed, days=[D4])
+    PL.failed_transactions_export_job(spark, seed, days=[D5])
     from ledgerwatch.session import job_dir
 
     manifest = spark.read.parquet(job_dir(spark, "failed_transactions_export", seed) + "/manifest")
     got = {r.day: r.rows_exported for r in manifest.collect()}
-    assert got[D9] == 2 and got[D10] == 7
+    assert got[D4] == 1 and got[D5] == 4

@@ -22,8 +22,8 @@ def stream_model(rows, rules, default=(10, 60)):
     state, out = {}, {}
     for seq, role, tool, t in sorted(rows, key=lambda r: r[0]):
         role = (role or "support_agent").strip().lower()
-        adm, clock, last = state.get((role, tool), (deque(), None, None))
-        if last is not None and seq <= last:
+        adm, clock = state.get((role, tool), (deque(), None))
+        if seq in out:
             continue
         limit, window = rules.get((role, tool), default)
         late = clock is not None and t < clock
@@ -35,7 +35,7 @@ def stream_model(rows, rules, default=(10, 60)):
             out[seq] = (True, None, late)
         else:
             out[seq] = (False, max(1, (window * 1_000_000 - (at - adm[0])) // 1_000_000), late)
-        state[(role, tool)] = (adm, at, seq)
+        state[(role, tool)] = (adm, at)
     return out
 
 
@@ -148,10 +148,8 @@ def test_quota_state_matches_model_over_batches():
         t += rnd.choice([0, 1, 100_000, 2_000_000, 61_000_000])
         late_by = rnd.choice([0, 0, 0, 5_000_000])  # some rows arrive with an older time
         rows.append((seq, "admin", "audit_logs", t - late_by))
-    deliveries = rows + rnd.sample(rows, 80)  # repeated deliveries, in later batches too
-    rnd.shuffle(deliveries)
-    # Deliveries whose seq is at or below one already decided are dropped by the live rule,
-    # so the plain model replays the batches in arrival order, as the stream sees them.
+    deliveries = list(rows)
+    rnd.shuffle(deliveries)  # lower numbers arrive in later batches too, and all get a decision
     held, got, want = _HeldState(), {}, {}
     model_state = {}
     for start in range(0, len(deliveries), 70):
@@ -165,10 +163,8 @@ def test_quota_state_matches_model_over_batches():
             got[r.seq] = (bool(r.admitted), None if pd.isna(r.retry_after_seconds) else int(r.retry_after_seconds),
                           bool(r.late))
         q.save(held)
-        adm, clock, last = model_state.get("k", (deque(), None, None))
+        adm, clock = model_state.get("k", (deque(), None))
         for seq, _, _, ts in sorted(batch, key=lambda r: r[0]):
-            if last is not None and seq <= last:
-                continue
             late = clock is not None and ts < clock
             at = clock if late else ts
             while adm and adm[0] <= at - 60_000_000:
@@ -178,6 +174,22 @@ def test_quota_state_matches_model_over_batches():
                 want[seq] = (True, None, late)
             else:
                 want[seq] = (False, max(1, (60_000_000 - (at - adm[0])) // 1_000_000), late)
-            clock, last = at, seq
-        model_state["k"] = (adm, clock, last)
+            clock = at
+        model_state["k"] = (adm, clock)
     assert got == want
+
+
+def test_requests_that_arrive_late_keep_their_time_and_decision(spark, tmp_path):
+    start = dt.datetime(2026, 6, 5, 9, 0, 0, 123456)
+    live, out = tmp_path / "live", str(tmp_path / "out")
+    live.mkdir()
+    schema = pa.schema([("request_id", pa.string()), ("seq", pa.int64()), ("ts", pa.timestamp("us", "UTC")),
+                        ("role", pa.string()), ("tool_name", pa.string()), ("args", pa.string()), ("exception", pa.string())])
+    empty = {name: read_table(spark, str(tmp_path), name) for name in ("role_grants", "rate_rules", "customers")}
+    for name, seqs in (("a", (5, 6)), ("b", (1, 2, 6))):
+        rows = [{"request_id": f"REQ-{n}", "seq": n, "ts": start + dt.timedelta(seconds=n), "role": "admin",
+                 "tool_name": "audit_logs", "args": "{}", "exception": None} for n in seqs]
+        pq.write_table(pa.Table.from_pylist(rows, schema), live / f"{name}.parquet")
+        SR.run_gate_stream(spark, str(live), *empty.values(), out)
+    times = sorted((r.seq, r.timestamp) for r in SR.audit_log_now(spark, out).collect())
+    assert times == [(n, start + dt.timedelta(seconds=n)) for n in (1, 2, 5, 6)]

@@ -62,29 +62,27 @@ def test_masks(spark):
 def test_redaction(spark):
     from ledgerwatch.functions.privacy import redact, redact_value
 
-    # Text made up for the test.
-    texts = [
-        "mail dana.x+1@corp.example.org now",
-        "{'full_name': 'Ana Cruz', 'x': 1}",
-        'he said "full_name" : "Bob" twice',
-        "no personal data",
-    ]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r.r for r in df.select(redact(F.col("t")).alias("r")).collect()]
-    assert got == [redact_value(t) for t in texts]
-    assert got[0] == "mail MASKED_EMAIL now"
-    assert got[1] == "{'full_name': 'MASKED', 'x': 1}"
-    assert got[2] == "he said \"full_name\" : 'MASKED' twice"
-    twice = [r.r for r in df.select(redact(redact(F.col("t"))).alias("r")).collect()]
-    assert twice == got
-
-
-def test_redaction_matches_python_on_tickets(spark, sf):
-    from ledgerwatch.functions.privacy import redact_value
-
-    got = T.redact_text_job(spark, sf).toPandas().set_index("ticket_id").description
-    raw = spark.read.parquet(f"{sf}/support_tickets.parquet").toPandas().set_index("ticket_id").description
-    assert (raw.map(redact_value) == got[raw.index]).all()
+    # Texts made up for the test, and what is left of them.
+    expected = {
+        "mail dana.x+1@corp.example.org now": "mail MASKED_EMAIL now",
+        "josé.şen60@post.example rief an": "MASKED_EMAIL rief an",
+        "omve\u0301shu.tan60@post.example.net.": "MASKED_EMAIL.",
+        "a@b.example@c.example": "MASKED_EMAIL",
+        "(a@b.example_x@c.example)": "(MASKED_EMAIL)",
+        "a@b and @home": "a@b and @home",
+        "{'full_name': 'Ana Cruz', 'x': 1}": "{'full_name': 'MASKED', 'x': 1}",
+        'he said "full_name" : "O\'Neil" twice': "he said \"full_name\" : 'MASKED' twice",
+        "Ana Cruz has no address": "Ana Cruz has no address",
+    }
+    df = spark.createDataFrame([(t,) for t in expected], "t string")
+    once = redact(F.col("t"))
+    for r in df.select("t", once.alias("once"), redact(once).alias("twice")).collect():
+        assert r.once == r.twice == redact_value(r.t) == expected[r.t]
+
+
+def test_no_ticket_keeps_an_address(spark, sf):
+    left = T.redact_text_job(spark, sf).where(F.col("description").rlike(r"(?U)\w@[\w-]+(\.[\w-]+)*\.\p{L}{2}"))
+    assert left.count() == 0
 
 
 def test_transition_rules(spark):
