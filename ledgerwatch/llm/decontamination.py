@@ -148,9 +148,10 @@ def _passages(at: np.ndarray, row: np.ndarray, suffixes: Suffixes) -> np.ndarray
 
     Columns: item, position in the shard, position in the item, words.
     """
-    item, offset, length = suffixes.item[row], suffixes.offset[row], suffixes.length[row]
-    order = np.lexsort((at, at - offset, item))
-    item, offset, at, length = item[order], offset[order], at[order], length[order]
+    # Sorted so that the matches of one passage follow each other; repeated items count once.
+    rows = np.stack((suffixes.item[row], at - suffixes.offset[row], at, suffixes.length[row]), axis=1)
+    item, shift, at, length = np.unique(rows, axis=0).T
+    offset = at - shift
     joins = (np.diff(at) == 1) & (np.diff(offset) == 1) & (np.diff(item) == 0)
     start = np.flatnonzero(np.concatenate(([True], ~joins)))
     stop = np.append(start[1:], len(at)) - 1
