@@ -6,6 +6,7 @@ import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.session import shared_root
 from ledgerwatch.sources.tables import table_path
@@ -28,6 +29,16 @@ def texts_of(column: pa.Array) -> list[str]:
     return [text or "" for text in column.to_pylist()]
 
 
+def sample_texts(texts: DataFrame, limit: int, max_bytes: int = 20_000) -> list[str]:
+    """Up to ``limit`` texts of a one-column DataFrame, none longer than ``max_bytes``.
+
+    For measurements that affect only how fast a job runs. Spark reads no more partitions
+    than it takes to find them.
+    """
+    column = F.col(texts.columns[0])
+    return [row[0] for row in texts.where(F.octet_length(column) <= max_bytes).limit(limit).collect()]
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 

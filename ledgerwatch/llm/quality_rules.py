@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.corpus import read_corpus, texts_of
+from ledgerwatch.llm.corpus import read_corpus, sample_texts, texts_of
 
 SAMPLE_TEXTS = 1_000
 SYMBOLS = "#*$%&|<>"
@@ -99,27 +99,15 @@ def rule_order(texts: DataFrame, rules: dict[str, Rule] = RULES) -> list[str]:
     Rules that reject nothing in the sample come last, cheapest first.
     """
 
-    def measure(batches):
-        seconds, rejected = dict.fromkeys(rules, 0.0), dict.fromkeys(rules, 0)
-        for batch in batches:
-            for text in texts_of(batch.column(0)):
-                for name, fails in rules.items():
-                    start = time.perf_counter()
-                    rejected[name] += fails(TextFacts(text))
-                    seconds[name] += time.perf_counter() - start
-        yield pa.RecordBatch.from_pydict(
-            {"name": list(rules), "seconds": list(seconds.values()), "rejected": list(rejected.values())}
-        )
-
-    totals = (
-        texts.limit(SAMPLE_TEXTS)
-        .mapInArrow(measure, "name string, seconds double, rejected long")
-        .groupBy("name")
-        .agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected"))
-        .collect()
-    )
-    measured = {row.name: (-row.rejected / max(row.seconds, 1e-9), row.seconds) for row in totals}
-    return sorted(rules, key=lambda name: measured.get(name, (0.0, 0.0)))
+    sample = sample_texts(texts, SAMPLE_TEXTS)
+    measured = {}
+    for name, fails in rules.items():
+        facts = list(map(TextFacts, sample))
+        start = time.perf_counter()
+        rejected = sum(map(fails, facts))
+        seconds = time.perf_counter() - start
+        measured[name] = (-rejected / max(seconds, 1e-9), seconds)
+    return sorted(rules, key=measured.__getitem__)
 
 
 def first_failure(facts: TextFacts, order: list[str], rules: dict[str, Rule] = RULES) -> str | None:

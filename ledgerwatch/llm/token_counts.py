@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
-from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ledgerwatch.llm.corpus import read_corpus, texts_of
+from ledgerwatch.llm.corpus import read_corpus, sample_texts, texts_of
 
 # Texts looked at to choose the frequent pre-tokens, and how many of those are broadcast.
 SAMPLE_TEXTS = 2_000
@@ -71,18 +70,10 @@ class PretokenCounter:
 
 def frequent_pretokens(texts: DataFrame, tokenizer_json: str) -> dict[str, int]:
     """The commonest pre-tokens of a bounded sample of texts, with their token counts."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, found = PretokenCounter(tokenizer_json), Counter()
-        for batch in batches:
-            for text in texts_of(batch.column(0)):
-                found.update(counter.pretokens(text))
-        words = [word for word, _ in found.most_common(FREQUENT_PRETOKENS)]
-        yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string())})
-
-    rows = texts.limit(SAMPLE_TEXTS).mapInArrow(tally, "word string").collect()
-    counter = PretokenCounter(tokenizer_json)
-    return {row.word: counter.length(row.word) for row in rows}
+    counter, found = PretokenCounter(tokenizer_json), Counter()
+    for text in sample_texts(texts, SAMPLE_TEXTS):
+        found.update(counter.pretokens(text))
+    return {pretoken: counter.length(pretoken) for pretoken, _ in found.most_common(FREQUENT_PRETOKENS)}
 
 
 @lru_cache(maxsize=2)
