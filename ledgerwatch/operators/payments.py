@@ -255,6 +255,28 @@ def daily_active_customers_approx(current: DataFrame, rsd: float = 0.02) -> Data
     )
 
 
+def payment_status_changes(payments: DataFrame) -> DataFrame:
+    """Per day, earlier and later status: how often a payment's next delivery changed its status.
+
+    Exact repeats of a delivery count once. Case and surrounding white space make no change.
+    """
+    in_order = Window.partitionBy("transaction_id").orderBy("loaded_at", *PAYMENT_COLUMNS)
+    status = norm_lower("status")
+    return (
+        payments.select(*PAYMENT_COLUMNS)
+        .distinct()
+        .select(
+            "transaction_id",
+            F.to_date("loaded_at").alias("day"),
+            F.lag(status).over(in_order).alias("from_status"),
+            status.alias("to_status"),
+        )
+        .where("from_status != to_status")
+        .groupBy("day", "from_status", "to_status")
+        .agg(F.count("*").alias("changes"), F.count_distinct("transaction_id").alias("payments"))
+    )
+
+
 def formatted_ledger(current: DataFrame) -> DataFrame:
     """A presentation extract: money text, status label, UTC minute and severity."""
     status = F.lower(F.col("status"))
@@ -339,6 +361,11 @@ def daily_active_customers_approx_job(spark: SparkSession, folder: str) -> DataF
     return daily_active_customers_approx(load_current(spark, folder))
 
 
+def payment_status_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return payment_status_changes(read_table(spark, folder, "payments"))
+
+
 def formatted_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
     return formatted_ledger(load_current(spark, folder))
 
@@ -453,3 +480,15 @@ SELECT day, label AS reason, CAST(n AS BIGINT) AS failed_payments, amount AS fai
        {pct_sql('n', 'sum(n) OVER (PARTITION BY day)')} AS share
 FROM g
 """
+
+PAYMENT_STATUS_CHANGES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM payments),
+s AS (
+  SELECT transaction_id, CAST(loaded_at AS DATE) AS day, lower({strip_sql('status')}) AS to_status,
+    lag(lower({strip_sql('status')})) OVER (
+      PARTITION BY transaction_id ORDER BY loaded_at, customer_id NULLS FIRST, amount NULLS FIRST,
+      currency NULLS FIRST, status NULLS FIRST, failure_reason NULLS FIRST, created_at NULLS FIRST) AS from_status
+  FROM d)
+SELECT day, from_status, to_status, count(*) AS changes, count(DISTINCT transaction_id) AS payments
+FROM s WHERE from_status <> to_status GROUP BY ALL
+"""
