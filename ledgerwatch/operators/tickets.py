@@ -174,7 +174,7 @@ def open_tickets_job(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "open_tickets", folder)
     decided.write.mode("overwrite").parquet(f"{out}/decisions")
     decided = spark.read.parquet(f"{out}/decisions")
-    created = F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("created_at")
+    created = F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").alias("created_at")
     new = decided.where("accepted").select(
         "ticket_id", "title", "priority", "description", "status", created
     )

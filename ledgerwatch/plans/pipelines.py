@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.sqlparts import CURRENT_PAYMENTS_SQL, day_sql
-from ledgerwatch.operators.payments import EXPORT_COLUMNS, MONEY, load_current, with_day
+from ledgerwatch.operators.payments import EXPORT_COLUMNS, MONEY, failed_transactions, load_current, with_day
 from ledgerwatch.operators.tickets import append_new_tickets, ticket_id_for
 from ledgerwatch.operators.workflows import workflow_id_for
 from ledgerwatch.plans.tracking import append_new_runs, finish_runs, run_store
@@ -99,18 +99,22 @@ def _spike_ticket(day, count, threshold) -> dict:
     }
 
 
+def _alert_ticket_id(kind: str, threshold: F.Column) -> F.Column:
+    """The ticket of one day and threshold."""
+    return ticket_id_for(F.concat_ws(":", F.lit(kind), F.col("day").cast("string"), threshold.cast("string")))
+
+
 def spike_tickets(decisions: DataFrame, kind: str) -> DataFrame:
     """Open high-priority tickets for the detected days of a decision frame."""
     hits = decisions.where("incident_detected")
     text = _spike_ticket(F.col("day"), F.col("failed_count"), F.col("threshold"))
-    key = F.concat_ws(":", F.lit(kind), F.col("day").cast("string"), F.col("threshold").cast("string"))
     return hits.select(
-        ticket_id_for(key).alias("ticket_id"),
+        _alert_ticket_id(kind, F.col("threshold")).alias("ticket_id"),
         text["title"].alias("title"),
         F.lit("high").alias("priority"),
         text["description"].alias("description"),
         F.lit("open").alias("status"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("created_at"),
+        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").alias("created_at"),
     )
 
 
@@ -135,6 +139,20 @@ def spike_detection_job(spark: SparkSession, folder: str, threshold: int = DEFAU
     return decisions.select("day", "failed_count", "incident_detected")
 
 
+def spike_evidence(current: DataFrame, decisions: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The failed payments behind every detected spike, with the ticket opened for their day."""
+    spikes = decisions.where("incident_detected").select(
+        "day", _alert_ticket_id("spike", F.lit(threshold)).alias("ticket_id"), "failed_count"
+    )
+    return failed_transactions(current).join(spikes, "day").select("day", "ticket_id", "failed_count", *EXPORT_COLUMNS)
+
+
+def spike_evidence_job(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Detect spikes, open their tickets once, and return the payments behind them."""
+    decisions = spike_detection_job(spark, folder, threshold)
+    return spike_evidence(load_current(spark, folder), decisions, threshold)
+
+
 # ---------------------------------------------------------------------------------------
 # Tracked runs
 
@@ -349,14 +367,13 @@ def incident_decisions(current: DataFrame, days: DataFrame, threshold: int = DEF
     """Per requested day: failed count against ``threshold``, run outcome and ticket id."""
     counts = failed_counts(current, days).withColumn("threshold", F.lit(threshold).cast("int"))
     detected = F.col("failed_count") >= F.col("threshold")
-    key = F.concat_ws(":", F.lit("incident"), F.col("day").cast("string"), F.col("threshold").cast("string"))
     return counts.select(
         "day",
         "threshold",
         "failed_count",
         detected.alias("incident_detected"),
         F.when(detected, "completed").otherwise("no_action_required").alias("run_status"),
-        F.when(detected, ticket_id_for(key)).alias("ticket_id"),
+        F.when(detected, _alert_ticket_id("incident", F.col("threshold"))).alias("ticket_id"),
     )
 
 
@@ -438,3 +455,12 @@ SELECT day, CAST(count_if(status = 'failed') AS BIGINT) AS failed_count,
        count_if(status = 'failed') >= 2 AS incident_detected
 FROM d WHERE day IS NOT NULL GROUP BY day
 """
+
+SPIKE_EVIDENCE_SQL = f"""
+WITH cur AS ({CURRENT_PAYMENTS_SQL}),
+d AS (SELECT {day_sql('created_at')} AS day, * FROM cur WHERE status = 'failed'),
+f AS (SELECT *, count(*) OVER (PARTITION BY day) AS failed_count FROM d WHERE day IS NOT NULL)
+SELECT day, 'TICKET-' || upper(left(sha256('spike:' || day || ':2'), 16)) AS ticket_id, failed_count,
+       transaction_id, customer_id, amount, currency, failure_reason, created_at
+FROM f WHERE failed_count >= 2
+"""

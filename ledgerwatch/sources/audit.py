@@ -8,7 +8,7 @@ fields are null and extra fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.common import parse_time
@@ -29,6 +29,14 @@ TEXT_FIELDS = ["request_id", "timestamp", "tool_name", "role", "status", "error_
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of JSON-lines log files, in the columns of the ``audit_lines`` table.
+
+    ``line_id`` grows within each file, and from file to file as Spark lists them.
+    """
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+
+
 def _field(name: str, kind: str = "string") -> Column:
     return F.expr(f"try_variant_get(_v, '$.{name}', '{kind}')")
 

@@ -17,7 +17,7 @@ def test_status_changes_against_sql(spark, data_root, scale):
 
 def test_error_rates_follow_the_outcomes(spark, tiny):
     outcomes = collections.defaultdict(list)
-    for r in G.gate(*G._gate_inputs(spark, tiny)).select("ts", "tool_name", "error_type").collect():
+    for r in G.gate(*G.gate_inputs(spark, tiny)).select("ts", "tool_name", "error_type").collect():
         outcomes[r.ts.date(), r.tool_name].append(r.error_type)
     rates = {(r.day, r.tool_name): r for r in G.tool_error_rates_job(spark, tiny).collect()}
     assert set(rates) == set(outcomes)
