@@ -59,9 +59,12 @@ def _max_long(df: DataFrame, column: str):
     return df.agg(F.max(column)).first()[0]
 
 
-def _newest_base(spark: SparkSession, out: str):
+def _newest_base(spark: SparkSession, out: str, through_batch: int | None = None):
     """The batch id covered by the newest complete base (marked only after it is written)."""
-    return _max_long(read_or_empty(spark, f"{out}/compaction_marks", "upto_batch long"), "upto_batch")
+    marks = read_or_empty(spark, f"{out}/compaction_marks", "upto_batch long")
+    if through_batch is not None:
+        marks = marks.where(F.col("upto_batch") <= through_batch)
+    return _max_long(marks, "upto_batch")
 
 
 def state_from_log(
@@ -77,9 +80,10 @@ def state_from_log(
     (partitioned by ``upto_batch``, each the reduced state of every batch up to it) and
     ``out/compaction_marks`` one row per finished base.
     ``reduce`` must keep the latest row per key, so reducing a base together with the
-    changes after it equals reducing the whole log. ``through_batch`` stops at that batch.
+    changes after it equals reducing the whole log. ``through_batch`` gives the state after
+    that batch, whatever has been written since.
     """
-    upto = _newest_base(spark, out)
+    upto = _newest_base(spark, out, through_batch)
     changes = read_or_empty(spark, f"{out}/changes", schema + ", batch_id long")
     if through_batch is not None:
         changes = changes.where(F.col("batch_id") <= F.lit(through_batch))

@@ -1,22 +1,19 @@
 """The payment feed as a stream: keyed snapshot, live daily summary and spike alerts.
 
-One streaming query serves three views:
-
-* A streaming aggregation keyed by ``transaction_id`` keeps each payment's deliveries in
-  Spark's state store, each tagged with the timestamp of the micro-batch that brought it
-  (``current_timestamp()`` is fixed per micro-batch, also when a batch is replayed). In
-  update mode every micro-batch emits the ids it touched.
-* A ``foreachBatch`` sink takes, per touched id, the current row (the greatest delivery)
-  and the row that was current before this batch (the greatest delivery of earlier
-  batches), both with built-in array functions. It appends the current rows to a change
-  log partitioned by batch id (the keyed snapshot is the latest change per id, read from
-  a compacted base plus the batches after it), folds
-  old -/new + contributions into a small versioned per-day, per-status summary, and opens
-  a ticket the first time a day's failed count reaches the threshold.
-
-All per-payment work stays in the JVM; no Python runs per id. Every sink write is keyed
-by the batch id, so a replayed batch rewrites the same output. No watermark drops rows:
-late deliveries land in their own day.
+One streaming query serves three views. Each micro-batch is merged into what the batches
+before it left:
+
+* The batch's deliveries are reduced to one row per ``transaction_id``, and compared with
+  the rows that the snapshot holds for these ids. Newer ones go to a change log
+  partitioned by batch id; the snapshot is the latest change per id, read from a compacted
+  base plus the batches after it. Repeated and outdated deliveries leave no trace.
+* Old -/new + contributions of the changed payments are folded into a small versioned
+  per-day, per-status summary.
+* A ticket is opened the first time a day's failed count reaches the threshold.
+
+What was current before a batch is decided by batch ids, never by a clock, and every write
+is keyed by the batch id, so a replayed batch rewrites the same output. No watermark drops
+rows: late deliveries land in their own day.
 """
 
 from __future__ import annotations
@@ -31,7 +28,7 @@ from ledgerwatch.operators.payments import TRANSACTION_SUMMARY_SQL
 from ledgerwatch.operators.tables import UPSERT_BY_KEY_SQL
 from ledgerwatch.plans.pipelines import DEFAULT_THRESHOLD, SPIKE_DETECTION_SQL, spike_tickets
 from ledgerwatch.session import job_dir, prepare
-from ledgerwatch.sources.tables import stream_path
+from ledgerwatch.sources.tables import PAYMENTS, stream_path
 from ledgerwatch.streaming.common import (
     COMPACT_AFTER_BATCHES,
     compact_log,
@@ -43,27 +40,31 @@ from ledgerwatch.streaming.common import (
 )
 
 SUMMARY_SCHEMA = "day date, status string, total_count long, total_amount decimal(38,2)"
-# Delivery order: loaded_at, then every column in table order (nulls first), as in
-# ``current_payments``; the day and the batch tag ride along at the end.
-_ORDER = ["customer_id", "amount", "currency", "status", "failure_reason", "created_at"]
-
-
-def payment_histories(payments: DataFrame) -> DataFrame:
-    """Streaming: per touched transaction id, all of its deliveries so far."""
-    tagged = payments.withColumn("_batch_ts", F.current_timestamp())
-    delivery = F.struct(
-        F.col("loaded_at").alias("_order"), *_ORDER, "loaded_at",
-        F.to_date(parse_time("created_at")).alias("day"), "_batch_ts",
+CHANGE_SCHEMA = PAYMENTS
+# Which of two deliveries is the later one, as in ``current_payments``.
+_ORDER = ["loaded_at", "customer_id", "amount", "currency", "status", "failure_reason", "created_at"]
+
+
+def changed_payments(delivered: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """``transaction_id, new, old``: payments for which a batch brings a later row than is stored.
+
+    ``old`` is the stored row before the batch, null for a new payment.
+    """
+    latest = _latest_rows(delivered)
+    ids = latest.select("transaction_id")
+    # Only the log rows of the delivered payments are reduced, not the whole snapshot.
+    stored = state_from_log(
+        delivered.sparkSession,
+        out,
+        CHANGE_SCHEMA,
+        lambda log: _latest_rows(log.join(ids, "transaction_id", "left_semi")),
+        through_batch=batch_id - 1,
     )
-    return tagged.groupBy("transaction_id").agg(F.collect_list(delivery).alias("deliveries"))
-
-
-def _winners(histories: DataFrame) -> DataFrame:
-    """Current row and the row current before this batch, per touched id."""
-    this_batch = F.array_max(F.transform("deliveries", lambda d: d["_batch_ts"]))
-    earlier = F.filter("deliveries", lambda d: d["_batch_ts"] < this_batch)
-    return histories.select(
-        "transaction_id", F.array_max("deliveries").alias("new"), F.array_max(earlier).alias("old")
+    row = F.struct(*_ORDER, F.to_date(parse_time("created_at")).alias("day"))
+    return (
+        latest.select("transaction_id", row.alias("new"))
+        .join(stored.select("transaction_id", row.alias("old")), "transaction_id", "left")
+        .where("old IS NULL OR new > old")
     )
 
 
@@ -73,13 +74,13 @@ def _latest_version(spark: SparkSession, path: str, schema: str, before: int) ->
     return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
 
 
-def apply_changes(histories: DataFrame, batch_id: int, out: str, threshold: int) -> None:
+def apply_changes(delivered: DataFrame, batch_id: int, out: str, threshold: int) -> None:
     """``foreachBatch`` sink: change log, summary version and alerts for one batch."""
-    spark = histories.sparkSession
-    changes = _winners(histories).persist()
+    spark = delivered.sparkSession
+    changes = changed_payments(delivered, out, batch_id).persist()
     new, old = F.col("new"), F.col("old")
     write_batch(
-        changes.select("transaction_id", *[new[c].alias(c) for c in _ORDER], new["loaded_at"].alias("loaded_at")),
+        changes.select("transaction_id", *[new[c].alias(c) for c in _ORDER]),
         f"{out}/changes",
         batch_id,
     )
@@ -122,8 +123,7 @@ def run_payment_stream(
 ) -> None:
     """Process the payment files available under ``source``; resumable from ``out``."""
     prepare(spark)
-    histories = payment_histories(read_stream(spark, source, "payments", files_per_batch))
-    writer = histories.writeStream.outputMode("update").foreachBatch(
+    writer = read_stream(spark, source, "payments", files_per_batch).writeStream.foreachBatch(
         lambda df, bid: apply_changes(df, bid, out, threshold)
     )
     run_until_caught_up(writer, f"{out}/checkpoint")
@@ -134,12 +134,6 @@ def summary_now(spark: SparkSession, out: str) -> DataFrame:
     return _latest_version(spark, f"{out}/summary", SUMMARY_SCHEMA, 1 << 62)
 
 
-CHANGE_SCHEMA = (
-    "transaction_id string, customer_id string, amount decimal(18,2), currency string, status string, "
-    "failure_reason string, created_at string, loaded_at timestamp"
-)
-
-
 def _latest_rows(changes: DataFrame) -> DataFrame:
     return current_payments(changes).select(*PAYMENT_COLUMNS)
 
