@@ -1,7 +1,7 @@
 """Access policy: who may call which tool, and how often.
 
-Grants and quotas are small dimension tables. Request tables join them after a size
-check (``broadcast_if_small``), so the large side is never shuffled for a lookup.
+Grants and quotas are usually small. Spark broadcasts them when their size in bytes allows,
+and shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.common import normalized_role
-from ledgerwatch.functions.joins import broadcast_if_small
 from ledgerwatch.session import prepare
 from ledgerwatch.sources.tables import read_table
 
@@ -28,7 +27,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def authorize(requests: DataFrame, grants: DataFrame) -> DataFrame:
     """Add ``role`` (normalized) and ``allowed``: the (role, tool) pair holds a grant."""
-    granted = broadcast_if_small(grants.select("role", "tool_name").distinct().withColumn("_g", F.lit(True)))
+    granted = grants.select("role", "tool_name").distinct().withColumn("_g", F.lit(True))
     return (
         requests.withColumn("role", normalized_role("role"))
         .join(granted, ["role", "tool_name"], "left")
@@ -65,7 +64,7 @@ def effective_rate_limits(grants: DataFrame, rules: DataFrame) -> DataFrame:
 
 def quota_for(keys: DataFrame, rules: DataFrame) -> DataFrame:
     """Attach ``max_calls`` and ``window_seconds`` to rows keyed by (role, tool_name)."""
-    explicit = broadcast_if_small(rules.dropDuplicates(["role", "tool_name"]))
+    explicit = rules.dropDuplicates(["role", "tool_name"])
     return keys.join(explicit, ["role", "tool_name"], "left").withColumns(
         {
             "max_calls": F.coalesce("max_calls", F.lit(DEFAULT_MAX_CALLS)).cast("int"),

@@ -139,15 +139,3 @@ def test_formatting(spark):
     out = [r.l for r in df.select(label_text(F.col("w")).alias("l")).collect()]
     expected = [w.replace("_workflow", "").replace("_", " ").replace("-", " ").title() if w else "Not Available" for w in words]
     assert out == expected
-
-
-def test_broadcast_only_within_the_row_cap(spark):
-    from ledgerwatch.functions.joins import broadcast_if_small
-
-    facts = spark.range(100).withColumnRenamed("id", "k")
-
-    def join_plan(side):
-        return facts.join(side, "k")._jdf.queryExecution().optimizedPlan().toString().lower()
-
-    assert "broadcast" in join_plan(broadcast_if_small(spark.range(2).withColumnRenamed("id", "k"), max_rows=2))
-    assert "broadcast" not in join_plan(broadcast_if_small(spark.range(3).withColumnRenamed("id", "k"), max_rows=2))
