@@ -117,13 +117,14 @@ def facet_values(payments: DataFrame, tickets: DataFrame, runs: DataFrame, event
 def upsert_by_key_job(spark: SparkSession, folder: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Merge the payments received from ``cutoff`` on into the snapshot before it.
 
-    Without a cutoff, the batch is the last week of deliveries. The merged snapshot is
-    written as a new table version named by its cutoff, then read back.
+    Without a cutoff, the batch is the last week of deliveries; an empty feed gives an empty
+    snapshot. The merged snapshot is written as a new table version named by its cutoff, then read back.
     """
     prepare(spark)
     payments = read_table(spark, folder, "payments")
     if cutoff is None:
         cutoff = payments.select(F.max("loaded_at") - F.expr("INTERVAL 7 DAYS")).first()[0]
+    cutoff = cutoff or dt.datetime(1970, 1, 1)
     base, batch = split_at(payments, cutoff)
     merged = upsert_by_key(base, batch)
     version = cutoff.strftime("%Y%m%dT%H%M%S%f")

@@ -41,9 +41,9 @@ def _field(name: str, kind: str = "string") -> Column:
     return F.expr(f"try_variant_get(_v, '$.{name}', '{kind}')")
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    is_object = F.col("line").rlike(r"^\s*\{") & F.col("_v").isNotNull()
-    return lines.withColumn("_v", F.expr("try_parse_json(line)")).withColumn("_ok", is_object)
+def _object() -> Column:
+    """A line's JSON object; null when the line holds none."""
+    return F.when(F.col("line").rlike(r"^\s*\{"), F.expr("try_parse_json(line)"))
 
 
 def audit_events(lines: DataFrame) -> DataFrame:
@@ -52,7 +52,9 @@ def audit_events(lines: DataFrame) -> DataFrame:
     ``ts`` is the parsed ``timestamp``; ``latency`` is ``execution_time_ms`` as a double
     when it is any JSON number (``execution_time_ms`` itself keeps JSON integers only).
     """
-    parsed = _parsed(lines).where("_ok")
+    # Exploding the parsed object drops lines without one and parses each line once; a filter
+    # would parse it again.
+    parsed = lines.select("line_id", F.explode(F.array_compact(F.array(_object()))).alias("_v"))
     raw_input = _field("input", "variant")
     raw_ms = _field("execution_time_ms", "variant")
     ms_type = F.expr("schema_of_variant(try_variant_get(_v, '$.execution_time_ms', 'variant'))")
@@ -77,4 +79,4 @@ def audit_log_scan(lines: DataFrame) -> DataFrame:
 
 def audit_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that are not a JSON object, kept with their position for inspection."""
-    return _parsed(lines).where(~F.col("_ok")).select("line_id", "line")
+    return lines.where(F.col("line").isNotNull() & _object().isNull()).select("line_id", "line")

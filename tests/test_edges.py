@@ -9,6 +9,7 @@ from ledgerwatch.functions.common import parse_time, percent
 from ledgerwatch.operators import audit as A
 from ledgerwatch.operators import payments as P
 from ledgerwatch.operators import tickets as T
+from ledgerwatch.operators.tables import upsert_by_key_job
 from ledgerwatch.plans import governance as G
 from ledgerwatch.sources.audit import audit_events
 from ledgerwatch.sources.tables import SCHEMAS
@@ -139,3 +140,7 @@ def test_formatting(spark):
     out = [r.l for r in df.select(label_text(F.col("w")).alias("l")).collect()]
     expected = [w.replace("_workflow", "").replace("_", " ").replace("-", " ").title() if w else "Not Available" for w in words]
     assert out == expected
+
+
+def test_upsert_of_an_empty_feed(spark, tmp_path):
+    assert upsert_by_key_job(spark, str(tmp_path)).count() == 0
