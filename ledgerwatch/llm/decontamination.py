@@ -158,16 +158,25 @@ def _passages(at: np.ndarray, row: np.ndarray, suffixes: Suffixes) -> np.ndarray
     return np.stack((item[start], at[start], offset[start], at[stop] - at[start] + length[stop]), axis=1)
 
 
+def _opened(blocks: list[Broadcast]) -> Iterator[Suffixes]:
+    """The blocks one by one; only a single block stays in memory for the next shard.
+
+    ``Broadcast.value`` keeps what it has read for as long as the task runs, so several blocks
+    are read from their files each time. An encrypted broadcast has no file to read.
+    """
+    for block in blocks:
+        path = getattr(block, "_path", None) if len(blocks) > 1 else None
+        yield block.load_from_path(path) if path else block.value
+
+
 def _find(texts: list[str], blocks: list[Broadcast]) -> Iterator[dict]:
     words = Words(texts)
     found = []
-    for block in blocks:
-        suffixes = block.value
+    for suffixes in _opened(blocks):
         at, row = matches(words, suffixes)
         if len(at):
             found.append(_passages(at, row, suffixes))
-        if len(blocks) > 1:
-            block.unpersist()
+        del suffixes
     passages = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 4), np.int64)
     change = np.zeros(len(words.codes) + 1, np.int64)
     np.add.at(change, passages[:, 1], 1)

@@ -86,6 +86,20 @@ def test_benchmark_overlap_matches_brute_force(spark):
     assert decontamination.benchmark_overlap(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_a_benchmark_of_several_blocks_is_searched_whole(spark, monkeypatch):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(5)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [f"start {items[0][1]} and {items[4][1]}", items[2][1], "nothing of it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 50)
+    whole = sorted(decontamination.benchmark_overlap(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    assert len(decontamination._benchmark_blocks(benchmark, 10)) > 2
+    assert sorted(decontamination.benchmark_overlap(docs, benchmark).collect()) == whole
+    assert [r.item_ids for r in whole] == [[0, 4], [2], []]
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_rules_count_and_order_does_not_matter(odd_docs):
     text = "good words in a row number %d\n"
     facts = quality_rules.TextFacts("a b c x a b c\n\na b c x a b c\n#1")
