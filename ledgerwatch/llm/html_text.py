@@ -4,8 +4,9 @@ The standard library's parser streams through a page once. Its events cut the pa
 of text (one per paragraph, heading, list entry and so on), and each line gets the ratio of its
 text to the tags around it: prose has long lines and few tags, menus the opposite. The ratios
 are smoothed with a Gaussian, so a short paragraph between long ones counts as prose, and lines
-above a threshold form clusters. The content region is the smallest part of the page that holds
-most of the clustered text; all its lines are kept, however short. Parts whose element or class
+above a threshold form clusters. The content region is the article (or else the main element)
+that holds most of the clustered text, and on pages without one the smallest part that holds all
+of it; all its lines are kept, however short. Parts whose element or class
 says that they are something else (menus, footers, adverts, comments) never take part.
 """
 
@@ -24,7 +25,7 @@ from ledgerwatch.llm.corpus import read_corpus, texts_of
 SMOOTHING_LINES = 1.0
 # A line belongs to a cluster if its smoothed ratio is at least this share of the mean.
 THRESHOLD = 0.5
-# The content region holds at least this share of the clustered text.
+# An article is the content region if it holds at least this share of the clustered text.
 REGION_SHARE = 0.8
 
 # Elements that group parts of a page; only these are followed as they open and close.
@@ -57,6 +58,8 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        # The groups that are an article or the main element.
+        self.articles: dict[int, str] = {}
         self._open: list[tuple[str, int, bool]] = []
         self._groups = 0
         self._text: list[str] = []
@@ -83,6 +86,8 @@ class PageLines(HTMLParser):
             beside = beside or not names.isdisjoint(_BESIDE)
         self._groups += 1
         self._open.append((tag, self._groups, hidden or beside))
+        if tag in ("article", "main"):
+            self.articles[self._groups] = tag
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -115,6 +120,23 @@ def _smoothed(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(ratios, kernel)[reach : reach + len(ratios)] / weight
 
 
+def _region(lines: list[tuple[int, ...]], clustered: np.ndarray, articles: dict[int, str]) -> int:
+    """The group that holds the content, given each line's groups and clustered text; 0 is the page."""
+    held: dict[int, float] = {0: clustered.sum()}
+    around: dict[int, tuple[int, ...]] = {0: ()}
+    for groups, length in zip(lines, clustered, strict=True):
+        for i, group in enumerate(groups):
+            held[group] = held.get(group, 0.0) + length
+            around[group] = groups[: i + 1]
+    # Groups are numbered as they open, so of those that hold enough the last is the innermost.
+    core = max(group for group, length in held.items() if length >= REGION_SHARE * held[0])
+    for tag in ("article", "main"):
+        for group in around[core]:
+            if articles.get(group) == tag:
+                return group
+    return max(group for group, length in held.items() if length >= held[0])
+
+
 def main_text(html: str) -> str:
     """The lines of a page's content region, joined by line ends; empty if it has none.
 
@@ -123,18 +145,14 @@ def main_text(html: str) -> str:
     page = PageLines()
     page.feed(html)
     page.close()
-    if not page.lines:
+    lines = page.lines
+    if not lines:
         return ""
-    lengths = np.array([len(text) for text, _, _ in page.lines], float)
-    smoothed = _smoothed(lengths / np.array([max(1, tags) for _, tags, _ in page.lines]))
+    lengths = np.array([len(text) for text, _, _ in lines], float)
+    smoothed = _smoothed(lengths / np.array([max(1, tags) for _, tags, _ in lines]))
     clustered = np.where(smoothed >= THRESHOLD * smoothed.mean(), lengths, 0.0)
-    held: dict[int, float] = {0: clustered.sum()}
-    for (_, _, groups), length in zip(page.lines, clustered, strict=True):
-        for group in groups:
-            held[group] = held.get(group, 0.0) + length
-    # Groups are numbered as they open, so of those that hold enough the last is the innermost.
-    region = max(group for group, length in held.items() if length >= REGION_SHARE * held[0])
-    return "\n".join(text for text, _, groups in page.lines if region == 0 or region in groups)
+    region = _region([groups for _, _, groups in lines], clustered, page.articles)
+    return "\n".join(text for text, _, groups in lines if region == 0 or region in groups)
 
 
 def main_text_column():

@@ -135,6 +135,20 @@ def test_main_text(spark):
     assert got == {1: (expected, len(expected)), 2: ("", 0), 3: ("", 0), 4: ("", 0), 5: ("plain text", 10)}
 
 
+LONG = "A paragraph of the article with enough words in it to count as prose on any page."
+
+
+@pytest.mark.parametrize("inner", [
+    f"<section><h2>Part</h2>{f'<p>{LONG}</p>' * 12}</section>", f"<ul>{f'<li>{LONG}</li>' * 12}</ul>",
+    f"<table>{f'<tr><td>{LONG}</td></tr>' * 12}</table>", f"<div><dl>{f'<dd>{LONG}</dd>' * 12}</dl></div>",
+])
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_an_article_keeps_what_stands_around_its_longest_part(inner, outer):
+    page = f"<body><nav>Home</nav><{outer}><h1>Title</h1><p>{LONG} Intro.</p>{inner}<p>{LONG} End.</p></{outer}><footer>us</footer>"
+    lines = html_text.main_text(page).split("\n")
+    assert lines[:2] == ["Title", f"{LONG} Intro."] and lines[-1] == f"{LONG} End." and lines.count(LONG) == 12
+
+
 def test_personal_data(spark):
     # Addresses, numbers and secrets are made up for the test.
     text = "mail jo.k@mail.example.org or +44 20 7946 0000, card 4111-1111-1111-1111, from 10.0.0.300 and 10.0.0.3"
