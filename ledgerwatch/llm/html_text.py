@@ -6,8 +6,9 @@ text to the tags around it: prose has long lines and few tags, menus the opposit
 are smoothed with a Gaussian, so a short paragraph between long ones counts as prose, and lines
 above a threshold form clusters. The content region is the article (or else the main element)
 that holds most of the clustered text, and on pages without one the smallest part that holds all
-of it; all its lines are kept, however short. Parts whose element or class
-says that they are something else (menus, footers, adverts, comments) never take part.
+of it; all its lines are kept, however short. Parts whose element or class says that they are
+something else (menus, footers, adverts, comments) never take part, but a class can't hide the
+article itself or what is around it.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+# Elements that can stand in a page's head; any other one ends it, as pages may leave out </head>.
+_IN_HEAD = frozenset("head title meta link base style script noscript template".split())
 # Words in an element's class, id or role that mark it as something beside the article.
 _BESIDE = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs "
@@ -52,14 +55,23 @@ _BESIDE = frozenset(
 _WORDS = re.compile(r"[a-z]+").findall
 
 
+Line = tuple[str, int, tuple[int, ...]]
+
+
 class PageLines(HTMLParser):
-    """A page's lines of text, each with its tag count and the groups that it lies in."""
+    """A page's lines of text, each with its tag count and the groups that it lies in.
+
+    ``marked`` has the groups whose class, id or role says that they stand beside the article,
+    ``articles`` the groups that are an article or the main element.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        # The groups that are an article or the main element.
+        self.lines: list[Line] = []
+        self.marked: set[int] = set()
         self.articles: dict[int, str] = {}
+        # Groups around the first article and the first main element, and these themselves.
+        self.around: set[int] = set()
         self._open: list[tuple[str, int, bool]] = []
         self._groups = 0
         self._text: list[str] = []
@@ -75,6 +87,8 @@ class PageLines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self._end_line()
+        if self._open and (tag == "body" or self._open[-1][0] == "head" and tag not in _IN_HEAD):
+            self._leave("head")
         self._tags += 1
         if tag not in _GROUPS:
             return
@@ -82,11 +96,17 @@ class PageLines(HTMLParser):
         names = {word for key, value in attrs if key in ("class", "id", "role") and value for word in _WORDS(value.lower())}
         inside_article = any(name in ("article", "main") for name, _, _ in self._open)
         beside = tag in _NOT_TEXT or tag == "header" and not inside_article
-        if tag not in ("html", "body", "main"):
-            beside = beside or not names.isdisjoint(_BESIDE)
         self._groups += 1
         self._open.append((tag, self._groups, hidden or beside))
+        if hidden or beside:
+            return
+        # An article within another one can be a comment; one of its own is never beside the text.
+        whole = tag in ("html", "body", "main") or tag == "article" and not inside_article
+        if not whole and not names.isdisjoint(_BESIDE):
+            self.marked.add(self._groups)
         if tag in ("article", "main"):
+            if tag not in self.articles.values():
+                self.around.update(group for _, group, _ in self._open)
             self.articles[self._groups] = tag
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -99,10 +119,13 @@ class PageLines(HTMLParser):
             self._end_line()
         self._tags += 1
         if tag in _GROUPS:
-            for i in range(len(self._open) - 1, -1, -1):
-                if self._open[i][0] == tag:
-                    del self._open[i:]
-                    break
+            self._leave(tag)
+
+    def _leave(self, tag: str) -> None:
+        for i in range(len(self._open) - 1, -1, -1):
+            if self._open[i][0] == tag:
+                del self._open[i:]
+                break
 
     def handle_data(self, data: str) -> None:
         if not self._open or not self._open[-1][2]:
@@ -112,6 +135,31 @@ class PageLines(HTMLParser):
         super().close()
         self._end_line()
 
+    def own_lines(self) -> list[Line]:
+        """The lines outside the marked groups; the tags of what is left out count for the next line.
+
+        A mark doesn't count on a group that holds the first article or main element. On a page
+        without either, it doesn't count on a group that holds most of the text, unless lines as
+        long as its own came before it, as they do before a long run of comments.
+        """
+        marked = self.marked - self.around
+        if not marked:
+            return self.lines
+        total = sum(len(text) for text, _, _ in self.lines)
+        for mark in [] if self.articles else sorted(marked):
+            inside = [len(text) for text, _, groups in self.lines if mark in groups]
+            if 2 * sum(inside) > total:
+                before = (len(t) for t, _, groups in self.lines if max(groups, default=0) < mark and marked.isdisjoint(groups))
+                if max(before, default=0) < sum(inside) / len(inside):
+                    marked.remove(mark)
+        lines, tags = [], 0
+        for text, own_tags, groups in self.lines:
+            tags += own_tags
+            if marked.isdisjoint(groups):
+                lines.append((text, tags, groups))
+                tags = 0
+        return lines
+
 
 def _smoothed(ratios: np.ndarray) -> np.ndarray:
     reach = int(3 * SMOOTHING_LINES)
@@ -145,7 +193,7 @@ def main_text(html: str) -> str:
     page = PageLines()
     page.feed(html)
     page.close()
-    lines = page.lines
+    lines = page.own_lines()
     if not lines:
         return ""
     lengths = np.array([len(text) for text, _, _ in lines], float)

@@ -149,6 +149,21 @@ def test_an_article_keeps_what_stands_around_its_longest_part(inner, outer):
     assert lines[:2] == ["Title", f"{LONG} Intro."] and lines[-1] == f"{LONG} End." and lines.count(LONG) == 12
 
 
+def test_class_words_and_an_open_head_hide_no_article():
+    text = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+    comments = f'<div id="comments"><article class="comment"><p>{LONG} Reader.</p></article>{f"<p>{LONG} Reader.</p>" * 9}</div>'
+    sidebar = '<div class="sidebar"><p>Other pages that you may like</p></div>'
+    for page in (
+        f'<body><div class="layout with-sidebar"><article>{text}</article>{sidebar}</div>{comments}',
+        f'<body><article class="post comments-open">{text}{comments}</article>{sidebar}',
+        f'<body><div class="layout with-sidebar"><div>{text}</div>{sidebar}</div>',
+        f"<html><head><title>T</title><body><article>{text}</article>",
+        f"<html><head><title>T</title><div>{text}</div>",
+        f'<body><div>{text}</div><div class="comments">{f"<p>{LONG}</p>" * 9}</div>',
+    ):
+        assert html_text.main_text(page) == f"Title\n{LONG}\n{LONG}", page
+
+
 def test_personal_data(spark):
     # Addresses, numbers and secrets are made up for the test.
     text = "mail jo.k@mail.example.org or +44 20 7946 0000, card 4111-1111-1111-1111, from 10.0.0.300 and 10.0.0.3"
