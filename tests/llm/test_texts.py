@@ -179,6 +179,28 @@ def test_personal_data(spark):
     assert got[0][1] == len(got[0][0]) and got[3][1] is None
 
 
+def test_every_word_is_labelled_as_by_a_pass_over_the_whole_text():
+    # Names and secrets are made up for the test.
+    crf = personal_data.train_crf()
+    texts = [
+        '"Mr Tobias Lindqvist called', "(Mrs Amara Osei) wrote", "then MRS Amara Osei came", "", "?! ...", "7 8 x9 " * 50,
+        "a long text without any of it " * 40 + "my password is tiger5lily9 and Dr Helen Marsh knows", "key=Ab12Cd34Ef56 Mr",
+    ]
+    got = personal_data.field_spans(texts, crf, batch_chars=60)
+    assert got == personal_data.field_spans(texts, crf) and personal_data.field_spans([], crf) == []
+    names = [[text[a:b] for _, a, b in spans] for text, spans in zip(texts, got, strict=True)]
+    assert names[:5] == [["Tobias Lindqvist"], ["Amara Osei"], ["Amara Osei"], [], []]
+    assert names[6] == ["tiger5lily9", "Helen Marsh"]
+    for text, spans in zip(texts, got, strict=True):
+        pieces = [p for m in re.finditer(r"\S+", text) for p in personal_data._pieces(text, *m.span()) if p[1] > p[0]]
+        if not pieces:
+            continue
+        ids, lengths = personal_data._padded([personal_data._features([text[a:b] for a, b in pieces])], crf.number)
+        labels = crf.decode(crf.weights[ids].sum(axis=2), lengths)[0]
+        inside = [any(a <= start and end <= b for _, a, b in spans) for start, end in pieces]
+        assert inside == (labels > 0).tolist()
+
+
 def test_patterns_match_plain_expressions():
     import random
 
