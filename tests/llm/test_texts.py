@@ -201,6 +201,15 @@ def test_every_word_is_labelled_as_by_a_pass_over_the_whole_text():
         assert inside == (labels > 0).tolist()
 
 
+def test_a_secret_that_holds_an_address_is_masked_whole(monkeypatch):
+    # The secret and the address are made up for the test.
+    text = "password=p!x9@mail.example.org and jo@mail.example.org"
+    monkeypatch.setattr(personal_data, "field_spans", lambda texts, crf: [[("secret", 9, 30), ("secret", 38, 40)]])
+    [(base, spans)] = personal_data.personal_spans([text], None)
+    assert spans == [*base, ("secret", 9, 30)]
+    assert personal_data.masked(text, spans) == "password=[secret] and [email]"
+
+
 def test_patterns_match_plain_expressions():
     import random
 
