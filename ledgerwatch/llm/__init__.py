@@ -10,6 +10,9 @@
 * ``personal_data``  -- personal data and secrets, found and masked.
 * ``token_counts``   -- token counts without a shuffle.
 * ``byte_bpe``       -- byte-level BPE encoding and decoding.
+* ``merkle``         -- one digest for a whole table, and a proof for every row.
+* ``language_model`` -- language-model scores from a suffix tree over words.
+* ``token_alignment`` -- how two tokenizers cut the same texts.
 
 Each module has operators over columns or DataFrames and a ``*_job(spark, folder)``
 function that runs one over the ``documents`` or ``pages`` table of a folder.
