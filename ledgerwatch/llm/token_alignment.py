@@ -38,14 +38,14 @@ from tokenizers import Tokenizer
 from ledgerwatch.llm.corpus import read_corpus, texts_of, written
 from ledgerwatch.llm.words import find, in_pieces
 
-PIECE_CHARS = 4_000_000
+PIECE_CHARS = 1_000_000
 # The share of all links (each counted once per document) from which a pair's count is
 # broadcast: at most two million pairs have it.
 PAIR_SHARE = 5e-7
 # Stretches of text that are encoded together.
 STRETCHES_AT_ONCE = 1_000
 # Stretches that a worker remembers; it starts afresh when they are reached.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 400_000
 _SPACE = "▁"
 _cut_after_character = re.compile(r"(?<=\S) (?!\Z)").split
 _TWO_SPACES = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
