@@ -23,24 +23,34 @@ from ledgerwatch.operators.tickets import append_new_tickets, ticket_id_for
 from ledgerwatch.operators.workflows import workflow_id_for
 from ledgerwatch.plans.tracking import append_new_runs, finish_runs, run_store
 from ledgerwatch.session import job_dir
+from ledgerwatch.sources.tables import SUPPORT_TICKETS
 
 DEFAULT_THRESHOLD = 2
 RUN_ROLE = "admin"
+# Stored incident decisions; the folder names the threshold.
+DECISIONS = "failed_count long, incident_detected boolean, run_status string, ticket_id string, day date"
 # Element types of the report arrays.
 SUMMARY_TYPE = "array<struct<status:string,total_count:bigint,total_amount:decimal(38,2)>>"
 FAILED_ROWS_TYPE = (
     "array<struct<transaction_id:string,customer_id:string,amount:decimal(18,2),currency:string,"
     "failure_reason:string,created_at:string>>"
 )
-# What the incident report recommends, in order.
-RECOMMENDED_ACTIONS = [
-    "Review the failed payments listed in this report.",
-    "Check payment gateway and issuer availability for the day.",
-    "Contact affected customers where a retry is needed.",
-    "Follow up on the linked support ticket until it is closed.",
+# What a reader of a daily report should know about its figures.
+REPORT_NOTES = [
+    "Days are UTC days, and every payment counts once, by its newest delivery.",
+    "Deliveries after this report was written can still change the day's figures.",
 ]
 
 
+def recommended_steps(ticket_id: F.Column, failed_count: F.Column) -> F.Column:
+    """What to do about an incident, as the incident report says it."""
+    return F.array(
+        F.format_string("Record the cause of the %d failed payments in ticket %s.", failed_count, ticket_id),
+        F.lit("Compare them by reason and by customer: one value behind most of them points to the source."),
+        F.lit("Retry payments that failed for a passing reason, and tell the customers of all others."),
+    )
+
+
 def day_frame(spark: SparkSession, days: Iterable) -> DataFrame:
     """A one-column frame of requested UTC days."""
     values = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
@@ -262,6 +272,7 @@ def daily_ops_report_job(spark: SparkSession, folder: str, days: Iterable | None
             F.col("summary").alias("transaction_summary"),
             "failed_transaction_count",
             "failed_transactions",
+            F.array(*map(F.lit, REPORT_NOTES)).alias("notes"),
             "day",
         )
         _tracked(
@@ -392,7 +403,7 @@ def incident_workflow_job(
         )
 
         def decided() -> DataFrame:
-            stored = spark.read.parquet(target).join(wanted, "day", "left_semi")
+            stored = spark.read.schema(DECISIONS).parquet(target).join(wanted, "day", "left_semi")
             return stored.withColumn("threshold", F.lit(threshold))
 
         def work() -> DataFrame:
@@ -400,17 +411,14 @@ def incident_workflow_job(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("day").parquet(target)
             decisions = decided()
-            tickets = spike_tickets(decisions, "incident")
-            append_new_tickets(tickets, f"{out}/tickets")
+            append_new_tickets(spike_tickets(decisions, "incident"), f"{out}/tickets")
             hits = decisions.where("incident_detected")
-            ticket = F.struct(
-                F.col("ticket_id"),
-                tickets_title(F.col("day")).alias("title"),
-                F.lit("high").alias("priority"),
-                F.lit("open").alias("status"),
-            )
+            # As stored: a report that is written again names the time at which its ticket was opened.
+            opened = spark.read.schema(SUPPORT_TICKETS).parquet(f"{out}/tickets")
+            ticket = F.struct("ticket_id", "title", "priority", "status", "created_at")
             report = (
-                hits.join(_failed_array(current, hits.select("day")), "day", "left")
+                hits.join(opened.select("ticket_id", ticket.alias("ticket")), "ticket_id")
+                .join(_failed_array(current, hits.select("day")), "day", "left")
                 .join(runs.select("day", "workflow_id"), "day")
                 .select(
                     F.concat(F.lit("INCIDENT-"), F.substring(F.col("ticket_id"), 8, 16)).alias("incident_report_id"),
@@ -422,9 +430,9 @@ def incident_workflow_job(
                     "threshold",
                     "failed_count",
                     "incident_detected",
-                    ticket.alias("ticket"),
+                    "ticket",
                     F.coalesce("failed_transactions", F.array()).alias("failed_transactions"),
-                    F.array(*[F.lit(a) for a in RECOMMENDED_ACTIONS]).alias("recommended_actions"),
+                    recommended_steps(F.col("ticket_id"), F.col("failed_count")).alias("recommended_actions"),
                     "day",
                 )
             )
@@ -441,10 +449,6 @@ def incident_workflow_job(
     return decided().select("day", "threshold", "failed_count", "incident_detected", "run_status", "ticket_id")
 
 
-def tickets_title(day: F.Column) -> F.Column:
-    return F.concat(F.lit("Failed payment spike on "), F.date_format(day, "yyyy-MM-dd"))
-
-
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 

@@ -37,6 +37,19 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
 
 
+# How log lines are written: null fields too, and times with their microseconds and a numeric
+# offset, which the readers parse.
+LOG_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+
+
+def as_log_lines(events: DataFrame) -> DataFrame:
+    """Events with their ``input`` as a JSON value, so that a written line holds the payload as an object.
+
+    Text that is no JSON stays text.
+    """
+    return events.withColumn("input", F.expr("coalesce(try_parse_json(input), cast(input AS variant))"))
+
+
 def _field(name: str, kind: str = "string") -> Column:
     return F.expr(f"try_variant_get(_v, '$.{name}', '{kind}')")
 

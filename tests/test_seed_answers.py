@@ -70,6 +70,8 @@ def test_incident_workflow(spark, seed):
     assert spark.read.parquet(out + "/tickets").count() == 1
     reports = spark.read.json(out + "/reports/threshold=3").collect()
     assert len(reports) == 1 and len(reports[0].failed_transactions) == 4
+    opened = spark.read.parquet(out + "/tickets").where(f"ticket_id = '{reports[0].ticket.ticket_id}'").first()
+    assert reports[0].ticket.created_at == opened.created_at and opened.ticket_id in reports[0].recommended_actions[0]
     runs = current_runs(spark, run_store(spark, seed)).where(
         "workflow_name = 'run_failed_transaction_incident_workflow'").collect()
     assert sorted(r.status for r in runs) == ["completed", "no_action_required", "no_action_required"]
