@@ -4,8 +4,8 @@ The training texts are cut into shards of a few megabytes. Each shard gets a suf
 the word positions of its texts, ordered by the words that follow. Every suffix of every
 benchmark item is binary-searched in it. A run of ten equal words (or a whole item, if it is
 shorter) is a match; matches that follow each other give the longest verbatim passages and
-where they are. Positions whose first word no benchmark item holds can't match and are left
-out of the array.
+where they are. Positions whose first few words no benchmark item holds can't match and are left
+out of the array, and so are suffixes that the shard can't hold.
 
 Training texts never move between tasks. The benchmark visits them in blocks of a fixed
 size: tasks hold one block at a time, so its size is not limited by a task's memory.
@@ -22,11 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.corpus import read_corpus, texts_of
+from ledgerwatch.llm.words import Words, find, in_pieces
 
 WINDOW_WORDS = 10
 # Text bytes of a suffix array, and of a benchmark block.
 SHARD_BYTES = 4_000_000
 BLOCK_BYTES = 8_000_000
+# First words that must occur on both sides before a place or a suffix is searched.
+FIRST_WORDS = 8
+# Stands for a missing item id.
+_NO_ID = np.iinfo(np.int64).min
 
 FOUND = (
     "struct<n_words: long, n_hit: long, item_ids: array<long>, "
@@ -37,110 +42,96 @@ _FOUND_ARROW = pa.struct(
     {"n_words": pa.int64(), "n_hit": pa.int64(), "item_ids": pa.list_(pa.int64()), "passages": pa.list_(_PASSAGE_ARROW)}
 )
 
-# Words are runs of ASCII letters and digits and of all characters beyond ASCII. Upper case
-# counts as lower case; every other ASCII character separates words.
-_SPACE = 32
-_FOLD = bytes(
-    c if c >= 128 or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else _SPACE for c in range(256)
-)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
 
-class Words:
-    """The words of some texts as numbers, in text order.
+class Suffixes:
+    """Every suffix of a block of benchmark items that is long enough to match.
 
-    ``codes`` has a 64-bit number for each word, ``ends`` for each text how many words it
-    and those before it have.
+    Made from the items' ids, where the items end, and the codes of their words; only these
+    travel to the tasks.
     """
 
-    def __init__(self, texts: list[str]):
-        pieces = [text.encode().translate(_FOLD) for text in texts]
-        joined = np.frombuffer(b" ".join(pieces) + b" ", np.uint8)
-        inside = joined != _SPACE
-        starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
-        self.ends = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in pieces]))
-        if not len(starts):
-            self.codes = np.empty(0, np.uint64)
-            return
-        stops = np.flatnonzero(~inside & np.concatenate(([False], inside[:-1])))
-        # Each byte is mixed with its place in the word; a word's number is the sum, mixed again.
-        place = np.arange(len(joined), dtype=np.uint64)
-        place[starts[0] :] -= np.repeat(starts, np.diff(starts, append=len(joined))).astype(np.uint64)
-        mixed = _mix((place << np.uint64(8) | joined) * inside)
-        mixed[~inside] = 0
-        self.codes = _mix(np.add.reduceat(mixed, starts) + (stops - starts).astype(np.uint64))
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(31)) * _ODD
-    x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ x >> np.uint64(32)
-
-
-class Suffixes:
-    """Every suffix of a block of benchmark items that is long enough to match."""
-
-    def __init__(self, item_ids: list[int], texts: list[str], window: int):
-        words = Words(texts)
-        counts = np.diff(words.ends, prepend=0)
+    def __init__(self, item_ids: np.ndarray, ends: np.ndarray, codes: np.ndarray, window: int):
+        self._made_from = item_ids, ends, codes, window
+        counts = np.diff(ends, prepend=0)
         lengths = np.minimum(counts, window)
         per_item = np.where(counts > 0, counts - lengths + 1, 0)
-        self.item = np.repeat(np.array(item_ids, np.int64), per_item)
+        self.item = np.repeat(item_ids, per_item)
         self.length = np.repeat(lengths, per_item)
         first = np.repeat(np.cumsum(per_item) - per_item, per_item)
         self.offset = np.arange(len(self.item)) - first
-        position = np.repeat(words.ends - counts, per_item) + self.offset
-        padded = np.concatenate((words.codes, np.zeros(window, np.uint64)))
-        self.words = padded[position[:, None] + np.arange(window)]
-        self.first_words = np.unique(self.words[:, 0]) if len(self.words) else np.empty(0, np.uint64)
-
-
-def _search(array: np.ndarray, codes: np.ndarray, suffixes: Suffixes, after: bool) -> np.ndarray:
-    """Binary search of all suffixes at once: how many array entries sort before each match,
-    or with ``after``, before or within it."""
-    low, high = np.zeros(len(suffixes.item), np.int64), np.full(len(suffixes.item), len(array))
+        self.window, self._codes = window, np.concatenate((codes, np.zeros(window, np.uint64)))
+        self._position = np.repeat(ends - counts, per_item) + self.offset
+        # For each number of first words that are compared before the search: the suffixes, by their hash.
+        self.first_words = {}
+        for k in range(1, min(window, FIRST_WORDS) + 1):
+            rows = np.flatnonzero(np.minimum(self.length, FIRST_WORDS) == k)
+            if len(rows):
+                hashes = _first_words(self._codes, k)[self._position[rows]]
+                order = np.argsort(hashes)
+                self.first_words[k] = hashes[order], rows[order]
+
+    def __reduce__(self):
+        return Suffixes, self._made_from
+
+    def words(self, rows: np.ndarray) -> np.ndarray:
+        """The first ``window`` words of some suffixes; those of short items go on into the next one."""
+        return self._codes[self._position[rows, None] + np.arange(self.window)]
+
+
+def _first_words(codes: np.ndarray, k: int) -> np.ndarray:
+    """For each place with ``k`` words from there on, a number for these words in their order."""
+    hashes = np.zeros(len(codes) - k + 1, np.uint64)
+    for i in range(k):
+        hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + codes[i : i + len(hashes)]
+    return hashes
+
+
+def _search(array: np.ndarray, codes: np.ndarray, words: np.ndarray, length: np.ndarray, after: bool) -> np.ndarray:
+    """Binary search of suffixes all at once, given by their ``words`` and ``length``: how many array
+    entries sort before each match, or with ``after``, before or within it."""
+    low, high = np.zeros(len(length), np.int64), np.full(len(length), len(array))
     while (open_ := low < high).any():
         middle = (low + high) // 2
         at = array[np.minimum(middle, len(array) - 1)]
         smaller, undecided = np.zeros(len(low), bool), open_.copy()
-        for k in range(suffixes.words.shape[1]):
-            undecided &= k < suffixes.length
-            mine, theirs = suffixes.words[:, k], codes[at + k]
+        for k in range(words.shape[1]):
+            undecided &= k < length
+            mine, theirs = words[:, k], codes[at + k]
             smaller |= undecided & (theirs < mine)
             undecided &= theirs == mine
         if after:
-            # What is undecided once the suffix has ended is a match.
-            smaller |= _equal(codes, at, suffixes)
+            # What is equal up to the end of the suffix is a match.
+            columns = np.arange(words.shape[1])
+            smaller |= ((codes[at[:, None] + columns] == words) | (columns >= length[:, None])).all(axis=1)
         low = np.where(open_ & smaller, middle + 1, low)
         high = np.where(open_ & ~smaller, middle, high)
     return low
 
 
-def _equal(codes: np.ndarray, at: np.ndarray, suffixes: Suffixes) -> np.ndarray:
-    columns = np.arange(suffixes.words.shape[1])
-    return ((codes[at[:, None] + columns] == suffixes.words) | (columns >= suffixes.length[:, None])).all(axis=1)
-
-
 def matches(words: Words, suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
-    """Every place where a suffix's window occurs within one text: (word position, suffix row)."""
+    """Every place where a suffix's window occurs within one text: (word position, suffix row).
+
+    Only places and suffixes whose first words occur on the other side are sorted and searched.
+    """
     none = np.empty(0, np.int64)
-    if not len(words.codes) or not len(suffixes.item):
+    codes = np.concatenate((words.codes, np.zeros(suffixes.window, np.uint64)))
+    places, rows = [none], [none]
+    for k, (hashes, of) in suffixes.first_words.items():
+        here = _first_words(codes, k)[: len(words.codes)]
+        places.append(np.flatnonzero(find(hashes, here) >= 0))
+        rows.append(of[find(np.sort(here[places[-1]]), hashes) >= 0])
+    positions, row = np.unique(np.concatenate(places)), np.concatenate(rows)
+    if not len(row):
         return none, none
-    window = suffixes.words.shape[1]
-    found = np.searchsorted(suffixes.first_words, words.codes)
-    found[found == len(suffixes.first_words)] = 0
-    positions = np.flatnonzero(suffixes.first_words[found] == words.codes)
-    if not len(positions):
-        return none, none
-    codes = np.concatenate((words.codes, np.zeros(window, np.uint64)))
-    array = positions[np.lexsort([codes[positions + k] for k in reversed(range(window))])]
-    low, high = _search(array, codes, suffixes, False), _search(array, codes, suffixes, True)
+    array = positions[np.lexsort([codes[positions + k] for k in reversed(range(suffixes.window))])]
+    own, length = suffixes.words(row), suffixes.length[row]
+    low, high = (_search(array, codes, own, length, after) for after in (False, True))
     counts = high - low
-    row = np.repeat(np.arange(len(counts)), counts)
-    at = array[np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + low[row]]
+    found = np.repeat(np.arange(len(counts)), counts)
+    at = array[np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts) + low[found]]
     # The array runs over the texts of the shard as one; a match may not cross into the next text.
-    within = at + suffixes.length[row] <= words.ends[np.searchsorted(words.ends, at, side="right")]
-    return at[within], row[within]
+    within = at + length[found] <= words.ends[np.searchsorted(words.ends, at, side="right")]
+    return at[within], row[found[within]]
 
 
 def _passages(at: np.ndarray, row: np.ndarray, suffixes: Suffixes) -> np.ndarray:
@@ -190,27 +181,50 @@ def _find(texts: list[str], blocks: list[Broadcast]) -> Iterator[dict]:
         yield {
             "n_words": end - start,
             "n_hit": int(hit[end] - hit[start]),
-            "item_ids": sorted(set(own[:, 0].tolist())),
+            "item_ids": sorted(set(own[:, 0].tolist()) - {_NO_ID}),
             "passages": [
-                {"item_id": item, "start": at - start, "item_start": offset, "words": n}
+                {"item_id": None if item == _NO_ID else item, "start": at - start, "item_start": offset, "words": n}
                 for item, at, offset, n in own.tolist()
             ],
         }
 
 
+def _item_words(benchmark: DataFrame) -> DataFrame:
+    """The benchmark's words as codes, worked out in tasks: a row for every few thousand items."""
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, ids = 0, batch.column(0).fill_null(_NO_ID).to_numpy(zero_copy_only=False)
+            for texts in in_pieces(texts_of(batch.column(1)), BLOCK_BYTES):
+                words = Words(texts)
+                parts = (ids[start : start + len(texts)].astype(np.int64), words.ends.astype(np.int64), words.codes)
+                start += len(texts)
+                yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in parts], ["ids", "ends", "codes"])
+
+    return benchmark.select("item_id", "text").mapInArrow(coded, "ids binary, ends binary, codes binary")
+
+
 def _benchmark_blocks(benchmark: DataFrame, window: int) -> list[Broadcast]:
-    """The benchmark's suffixes, broadcast in blocks of about ``BLOCK_BYTES`` of text."""
-    context, blocks = benchmark.sparkSession.sparkContext, []
-    ids, texts, size = [], [], 0
-    for row in benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").toLocalIterator():
-        ids.append(row.item_id)
-        texts.append(row.text)
-        size += len(row.text)
-        if size >= BLOCK_BYTES:
-            blocks.append(context.broadcast(Suffixes(ids, texts, window)))
-            ids, texts, size = [], [], 0
-    if ids:
-        blocks.append(context.broadcast(Suffixes(ids, texts, window)))
+    """The benchmark's words, broadcast in blocks of about ``BLOCK_BYTES`` of text.
+
+    The driver holds one block at a time and only passes it on.
+    """
+    context, blocks, held = benchmark.sparkSession.sparkContext, [], []
+
+    def block() -> Broadcast:
+        ids, ends, codes = zip(*held, strict=True)
+        before = np.cumsum([0, *map(len, codes[:-1])])
+        ends = np.concatenate([own + start for own, start in zip(ends, before, strict=True)])
+        return context.broadcast(Suffixes(np.concatenate(ids), ends, np.concatenate(codes), window))
+
+    for row in _item_words(benchmark).toLocalIterator():
+        held.append((np.frombuffer(row.ids, np.int64), np.frombuffer(row.ends, np.int64), np.frombuffer(row.codes, np.uint64)))
+        # A code takes about as many bytes as its word and the space after it.
+        if sum(codes.nbytes for _, _, codes in held) >= BLOCK_BYTES:
+            blocks.append(block())
+            held.clear()
+    if held:
+        blocks.append(block())
     return blocks
 
 
@@ -220,7 +234,8 @@ def passage_finder(benchmark: DataFrame, window: int = WINDOW_WORDS):
     The result is a struct: ``n_words``, ``n_hit`` (words inside any match), ``item_ids``
     (items with a match, sorted) and ``passages`` (longest verbatim matches: item, first
     word in the text and in the item, number of words). Null and empty texts have no words
-    and no match; benchmark rows without an id or text are left out.
+    and no match. Benchmark rows without an id count like any other, but ``item_ids`` leaves them out and
+    ``passages`` has null for their id; repeated rows count once, and rows without text are none.
     """
     blocks = _benchmark_blocks(benchmark, window)
 
@@ -242,7 +257,7 @@ def passage_finder(benchmark: DataFrame, window: int = WINDOW_WORDS):
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Per row of ``docs``: ``doc_id, n_words, n_hit, item_ids, passages``."""
+    """Per row of ``docs``, repeated rows included: ``doc_id, n_words, n_hit, item_ids, passages``."""
     find = passage_finder(benchmark, window)
     return docs.select("doc_id", find(F.col("text")).alias("found")).select("doc_id", "found.*")
 

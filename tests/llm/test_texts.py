@@ -58,10 +58,10 @@ def test_byte_bpe_matches_the_library_and_decodes(odd_docs, tokenizer_dir):
 
 def test_benchmark_overlap_matches_brute_force(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
-    items = [(1, item), (2, "Only four words here"), (3, None), (4, "..."), (None, "lost item"), (1, item)]
+    items = [(1, item), (2, "Only four words here"), (3, None), (4, "..."), (None, "lost item"), (1, item), (None, None)]
     texts = [
         None, "", "!!", item.upper(), f"start, {item} end", "x " + " ".join(item.split()[1:11]), " ".join(item.split()[:9]),
-        "only FOUR words-here only four words here", "only four", "words here " * 3_000, "éone two",
+        "only FOUR words-here only four words here", "a lost item", "only four", "words here " * 3_000, "éone two",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -73,16 +73,16 @@ def test_benchmark_overlap_matches_brute_force(spark):
     for doc_id, text in enumerate(texts):
         own, hit, found = words(text), set(), set()
         for item_id, item_text in items:
-            w = words(item_text) if item_id else []
+            w = words(item_text)
             size = min(10, len(w))
             for i in range(len(w) - size + 1 if w else 0):
                 for j in range(len(own) - size + 1):
                     if own[j : j + size] == w[i : i + size]:
                         hit |= set(range(j, j + size))
                         found.add(item_id)
-        assert (got[doc_id].n_words, got[doc_id].n_hit, got[doc_id].item_ids) == (len(own), len(hit), sorted(found))
+        assert (got[doc_id].n_words, got[doc_id].n_hit, got[doc_id].item_ids) == (len(own), len(hit), sorted(found - {None}))
     assert [p.asDict() for p in got[4].passages] == [{"item_id": 1, "start": 1, "item_start": 0, "words": 12}]
-    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {0, 1, 2, 6, 8, 9, 10}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {0, 1, 2, 6, 9, 10, 11}
     assert decontamination.benchmark_overlap(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
@@ -164,6 +164,34 @@ def test_class_words_and_an_open_head_hide_no_article():
         assert html_text.main_text(page) == f"Title\n{LONG}\n{LONG}", page
 
 
+@pytest.mark.parametrize("page", [
+    '<form id="f"><div class="menu"><a>Home</a></div><article>{text}</article><input></form>', "<form><div>{text}</div></form>",
+    "<nav><a>Home</a><article>{text}</article>", "<nav><ul><li><a>Home</a></ul><div>{text}</div>",
+    "<article>{text}</article><form><label>Name</label></form><footer><p>us</p><p>them</p>",
+])
+def test_elements_around_the_text_or_without_an_end_do_not_hide_it(page):
+    text = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+    assert html_text.main_text("<body>" + page.replace("{text}", text)) == f"Title\n{LONG}\n{LONG}"
+
+
+def test_an_open_aside_keeps_the_rest_of_the_article():
+    page = f"<article><h1>Title</h1><p>{LONG}</p><aside>A note<p>{LONG} End.</p></article><footer>us</footer>"
+    assert html_text.main_text(page) == f"Title\n{LONG}\n{LONG} End."
+
+
+def test_elements_within_a_paragraph_do_not_cut_it():
+    page = f"<article><p>{LONG} <math><mi>x</mi>=<mn>2</mn></math> <script>f()</script>and <x-y>more</x-y>.</p><p>{LONG}</p></article>"
+    assert html_text.main_text(page) == f"{LONG} x=2 and more.\n{LONG}"
+
+
+def test_deep_pages_take_time_in_proportion():
+    import time
+
+    start = time.process_time()
+    text = html_text.main_text("<div>x" * 40_000 + f"<p>{LONG}</p>" + "</b></ul>" * 40_000)
+    assert text.endswith(LONG) and time.process_time() - start < 10
+
+
 def test_personal_data(spark):
     # Addresses, numbers and secrets are made up for the test.
     text = "mail jo.k@mail.example.org or +44 20 7946 0000, card 4111-1111-1111-1111, from 10.0.0.300 and 10.0.0.3"
