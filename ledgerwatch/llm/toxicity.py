@@ -6,7 +6,9 @@ texts are read clause by clause by a finite-state transducer that is composed of
 * negation    -- a negation covers the few words that follow it;
 * speech      -- a verb of saying makes the rest of its clause somebody else's words;
 * threat      -- a verb of violence waits for a target to become a threat;
-* insult      -- an insult gives its weight to the clause, as direct, negated or reported.
+* aim         -- a target, or the start of a clause, aims the insults that follow at somebody;
+* insult      -- an insult gives its weight to the clause, as direct, negated or reported, and a
+  direct one that is aimed at somebody counts once more than one that is only mentioned.
 
 What counts as an insult, in any language, is learned from labelled texts: a word's weight is
 how much oftener it turns up in toxic texts than in others, counted over distinct preceding
@@ -58,29 +60,34 @@ _NEGATION = {
 }
 _SPEECH = {("direct", "speech"): "reported"}
 _THREAT = {("calm", "violence"): "armed", ("armed", "target"): "calm"}
+_AIM = {("opening", None): "loose", ("opening", "target"): "aimed", ("opening", "insult"): "aimed", ("loose", "target"): "aimed"}
 _SYMBOLS = ("word", "negation", "speech", "target", "violence", "insult")
 # What an arc of the composed transducer can add to.
-OUTPUTS = ("insult", "negated_insult", "reported_insult", "threat")
+OUTPUTS = ("insult", "negated_insult", "reported_insult", "threat", "aimed_insult")
+# The least that each output counts: an aimed insult always weighs more than a mention.
+LEAST_FACTORS = np.array([0.0, 0.0, 0.0, 0.0, 0.25])
 
 
 def _step(machine: dict, state: str, symbol: str) -> str:
     return machine.get((state, symbol), machine.get((state, None), state))
 
 
-def _compose() -> dict[tuple[int, str], tuple[int, int | None]]:
-    """The transducers side by side, as one: (state, symbol) -> (next state, output)."""
-    states = list(product(("plain", "negated", "fading", "last"), ("direct", "reported"), ("calm", "armed")))
+def _compose() -> dict[tuple[int, str], tuple[int, tuple[int, ...]]]:
+    """The transducers side by side, as one: (state, symbol) -> (next state, outputs)."""
+    states = list(product(("plain", "negated", "fading", "last"), ("direct", "reported"), ("calm", "armed"), ("opening", "loose", "aimed")))
     number = {state: i for i, state in enumerate(states)}
     arcs = {}
     for state, symbol in product(states, _SYMBOLS):
-        negation, speech, threat = state
-        output = None
+        negation, speech, threat, aim = state
+        outputs = ()
         if symbol == "insult":
-            output = 1 if negation != "plain" else 2 if speech == "reported" else 0
+            direct = (0,) if aim == "loose" else (0, 4)
+            outputs = (1,) if negation != "plain" else (2,) if speech == "reported" else direct
         elif symbol == "target" and threat == "armed" and negation == "plain" and speech == "direct":
-            output = 3
-        after = _step(_NEGATION, negation, symbol), _step(_SPEECH, speech, symbol), _step(_THREAT, threat, symbol)
-        arcs[number[state], symbol] = number[after], output
+            outputs = (3,)
+        machines = (_NEGATION, _SPEECH, _THREAT, _AIM)
+        after = tuple(_step(machine, part, symbol) for machine, part in zip(machines, state, strict=True))
+        arcs[number[state], symbol] = number[after], outputs
     return arcs
 
 
@@ -105,7 +112,7 @@ class ToxicityModel:
 
     lexicon: dict[str, float] = field(default_factory=dict)
     bias: float = 0.0
-    factors: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.5, 0.5, 1.0]))
+    factors: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.5, 0.5, 1.0, 0.5]))
 
     def clause_weights(self, text: str) -> tuple[float, ...]:
         """The summed weights of a text's clauses, by output."""
@@ -120,8 +127,8 @@ class ToxicityModel:
                 continue
             weight = self.lexicon.get(word)
             symbol = "insult" if weight else _FIXED_SYMBOLS.get(word, "word")
-            state, output = _ARCS[state, symbol]
-            if output is not None:
+            state, outputs = _ARCS[state, symbol]
+            for output in outputs:
                 totals[output] += weight or THREAT_WEIGHT
         return tuple(totals)
 
@@ -165,12 +172,16 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, start: np.ndarray, hold: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton steps; ``hold`` ties the result to ``start``."""
+    """Logistic regression by Newton steps; ``hold`` ties the result to ``start``.
+
+    Long steps are shortened: where all texts are already told apart, they lead astray.
+    """
     w = start.copy()
-    for _ in range(25):
+    for _ in range(50):
         p = 1 / (1 + np.exp(-(x @ w)))
         gradient = x.T @ (p - y) + hold * (w - start)
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + hold * np.eye(len(w)), gradient)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + hold * np.eye(len(w)), gradient)
+        w -= step / max(1.0, np.linalg.norm(step))
     return w
 
 
@@ -191,7 +202,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     columns = np.column_stack((np.ones(len(weights)), np.log1p(weights)))
     start = np.concatenate(([-2.0], model.factors * 2))
     model.bias, *factors = _logistic(columns, rows["label"].to_numpy().astype(float), start)
-    model.factors = np.maximum(0.0, factors)
+    model.factors = np.maximum(LEAST_FACTORS, factors)
     return model
 
 
