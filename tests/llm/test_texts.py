@@ -238,6 +238,18 @@ def test_a_secret_that_holds_an_address_is_masked_whole(monkeypatch):
     assert personal_data.masked(text, spans) == "password=[secret] and [email]"
 
 
+def test_many_spans_take_time_in_proportion(monkeypatch):
+    import time
+
+    # Addresses made up for the test, each with a span of the field around or in it.
+    text = "password=a@b.example " * 20_000
+    extra = [("secret", i * 21 + (9 if i % 2 else 8), i * 21 + 20) for i in range(20_000)]
+    monkeypatch.setattr(personal_data, "field_spans", lambda texts, crf: [extra])
+    start = time.process_time()
+    [(base, spans)] = personal_data.personal_spans([text], None)
+    assert len(base) == 20_000 and spans == [*base, *extra[::2]] and time.process_time() - start < 5
+
+
 def test_patterns_match_plain_expressions():
     import random
 
