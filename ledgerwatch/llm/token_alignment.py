@@ -45,7 +45,7 @@ PAIR_SHARE = 5e-7
 # Stretches of text that are encoded together.
 STRETCHES_AT_ONCE = 1_000
 # Stretches that a worker remembers; it starts afresh when they are reached.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 100_000
 _SPACE = "▁"
 _cut_after_character = re.compile(r"(?<=\S) (?!\Z)").split
 _TWO_SPACES = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
@@ -278,6 +278,7 @@ def align_documents(docs: DataFrame, vocabularies: Vocabularies, digests: bool =
     @F.arrow_udf(ALIGNED)
     def aligned(text: pa.Array) -> pa.Array:
         parts = [_worker_aligner(shared).align(texts, digests) for texts in in_pieces(texts_of(text), PIECE_CHARS)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts) if parts else pa.array([], _ALIGNED)
 
     return docs.select("doc_id", aligned(F.col("text")).alias("found")).select("doc_id", "found.*")
@@ -287,6 +288,8 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """``pair, docs``: in how many documents each pair of tokens is linked."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The worker may still hold the stretches that it aligned.
+        _worker_aligner.cache_clear()
         for batch in batches:
             pairs = pa.table({"pair": batch.column(0).flatten()})
             yield from pairs.group_by("pair").aggregate([("pair", "count")]).select(["pair", "pair_count"]).rename_columns(["pair", "docs"]).to_batches()
