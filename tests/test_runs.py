@@ -56,3 +56,11 @@ def test_each_attempt_counts(spark, tmp_path, monkeypatch):
             with pytest.raises(OSError):
                 PL.incident_workflow_job(spark, seed, days=day, threshold=2)
         assert status() == expected
+
+
+def test_jobs_on_an_empty_payment_feed(spark, scratch_dir):
+    from ledgerwatch.sources.tables import PAYMENTS
+
+    spark.createDataFrame([], PAYMENTS).write.parquet(f"{scratch_dir}/payments.parquet")
+    for job in (PL.incident_workflow_job, PL.daily_ops_report_job, PL.failed_transactions_export_job, PL.spike_detection_job):
+        assert job(spark, scratch_dir).count() == 0, job.__name__
