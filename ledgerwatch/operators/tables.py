@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.common import parse_time
@@ -41,6 +42,36 @@ def split_at(payments: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
     return payments.where(F.col("loaded_at") < c), payments.where(F.col("loaded_at") >= c)
 
 
+def _keyed_rows(df: DataFrame, name: str) -> DataFrame:
+    """One record per row of a keyed table; a payment adds a second, naming its customer.
+
+    A row is known by a hash of its cells and of which cells are null. It is only compared
+    with the other rows of its key.
+    """
+    cells = [F.col(c) for c in df.columns]
+    missing = sum((F.when(F.col(c).isNull(), 1 << i).otherwise(0) for i, c in enumerate(REQUIRED_COLUMNS[name])), F.lit(0))
+    records = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.col(KEYED_TABLES[name]).cast("string").alias("key_value"),
+            F.xxhash64(*cells, *[c.isNull() for c in cells]).alias("row"),
+            missing.alias("missing"),
+            F.lit(0).alias("reference"),
+        )
+    ]
+    if name == "payments":
+        records.append(
+            F.struct(
+                F.lit("customers").alias("table_name"),
+                F.col("customer_id").alias("key_value"),
+                F.lit(None).cast("long").alias("row"),
+                F.lit(0).alias("missing"),
+                F.lit(1).alias("reference"),
+            )
+        )
+    return df.select(F.inline(F.array(*records)))
+
+
 def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per rule violation across the keyed tables.
 
@@ -48,43 +79,39 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
       exact repeats of a row are not duplicates.
     * ``not_null``: a required column is null (one row per table, key and column).
     * ``orphan``: a payment's customer id has no customer row (n = payment rows).
+
+    All rules are counted together in one aggregation by table and key, so every table is
+    read once. Payments are counted under the customer that they name.
     """
-    parts = []
-    for name, key in KEYED_TABLES.items():
-        df = tables[name]
-        # Only keys held by two or more rows can be duplicates: find them with a key-only
-        # count (combined map-side), then compare whole rows for those keys alone.
-        repeated = (
-            df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(F.col(key).alias("_k"))
-        )
-        dup = (
-            df.join(repeated, df[key].eqNullSafe(repeated["_k"]), "left_semi")
-            .distinct()
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where("n > 1")
-            .select(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("kind"),
-                    F.col(key).cast("string").alias("key_value"), F.lit(key).alias("column_name"), "n")
-        )
-        nulls = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_COLUMNS[name]])
-        missing = (
-            df.select(F.col(key).cast("string").alias("key_value"), F.explode(F.array_compact(nulls)).alias("column_name"))
-            .distinct()
-            .select(F.lit(name).alias("table_name"), F.lit("not_null").alias("kind"), "key_value", "column_name",
-                    F.lit(1).cast("long").alias("n"))
-        )
-        parts += [dup, missing]
-    ids = tables["customers"].select("customer_id").distinct()
-    orphans = (
-        tables["payments"].groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-        .join(ids, "customer_id", "left_anti")
-        .select(F.lit("payments").alias("table_name"), F.lit("orphan").alias("kind"),
-                F.col("customer_id").alias("key_value"), F.lit("customer_id").alias("column_name"), "n")
+    records = reduce(DataFrame.unionByName, [_keyed_rows(tables[name], name) for name in KEYED_TABLES])
+    keys = records.groupBy("table_name", "key_value").agg(
+        F.count_distinct("row").alias("rows"),
+        F.bit_or("missing").alias("missing"),
+        F.sum("reference").alias("references"),
     )
-    out = parts[0]
-    for p in parts[1:] + [orphans]:
-        out = out.unionByName(p)
-    return out
+
+    def violation(table: Column, kind: str, column: Column, n: Column) -> Column:
+        return F.struct(
+            table.alias("table_name"),
+            F.lit(kind).alias("kind"),
+            F.col("key_value").alias("key_value"),
+            column.alias("column_name"),
+            n.cast("long").alias("n"),
+        )
+
+    table = F.col("table_name")
+    key_column = F.create_map(*[F.lit(x) for pair in KEYED_TABLES.items() for x in pair])[table]
+    # A null names no customer, even where a customer row lacks its id.
+    unknown = (F.col("references") > 0) & ((F.col("rows") == 0) | F.col("key_value").isNull())
+    found = [
+        F.when(F.col("rows") > 1, violation(table, "duplicate_key", key_column, F.col("rows"))),
+        F.when(unknown, violation(F.lit("payments"), "orphan", F.lit("customer_id"), F.col("references"))),
+    ]
+    for name, columns in REQUIRED_COLUMNS.items():
+        for i, c in enumerate(columns):
+            is_missing = (table == name) & (F.col("missing").bitwiseAND(F.lit(1 << i)) != 0)
+            found.append(F.when(is_missing, violation(table, "not_null", F.lit(c), F.lit(1))))
+    return keys.select(F.inline(F.array_compact(F.array(*found))))
 
 
 def facet_values(payments: DataFrame, tickets: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from ledgerwatch.operators import tables as T
 from ledgerwatch.operators import tickets as Tk
 from ledgerwatch.operators import workflows as W
 from ledgerwatch.plans import overview as O
+from ledgerwatch.sources.tables import SCHEMAS
 from tests.oracle import assert_same, rows_of_spark
 
 
@@ -18,6 +19,25 @@ def test_constraint_check(spark, data_root, scale):
     assert_same(T.constraint_check_job(spark, folder), folder, T.CONSTRAINT_CHECK_SQL)
 
 
+def test_constraint_check_reads_each_table_once(spark, sf, capsys):
+    T.constraint_check_job(spark, sf).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == len(T.KEYED_TABLES)
+
+
+def test_constraint_check_compares_nulls_by_column(spark):
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in T.KEYED_TABLES}
+    assert T.constraint_check(tables).count() == 0
+    # The same cells, but the null is in another column; the second customer is only repeated.
+    rows = [("C1", None, "x", "low"), ("C1", "x", None, "low"), ("C2", "y", "y", "low"), ("C2", "y", "y", "low")]
+    tables["customers"] = spark.createDataFrame(rows, "customer_id string, full_name string, email string, risk_level string")
+    got = sorted(tuple(r) for r in T.constraint_check(tables).collect())
+    assert got == [
+        ("customers", "duplicate_key", "C1", "customer_id", 2),
+        ("customers", "not_null", "C1", "email", 1),
+        ("customers", "not_null", "C1", "full_name", 1),
+    ]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_table_scan(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
