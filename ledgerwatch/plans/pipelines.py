@@ -298,42 +298,54 @@ def daily_ops_report_job(spark: SparkSession, folder: str, days: Iterable | None
 # Failed-payment exports
 
 
+# The header is a row of the data, see ``write_exports``. With any other line end, Spark would
+# also change the line feeds within values.
 CSV_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "escape": '"',
     "quote": '"',
     "nullValue": "",
     "emptyValue": "",
-    "lineSep": "\r\n",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 
 
-def export_path(out: str, day) -> str:
-    return f"{out}/exports/day={day}"
-
-
 def write_exports(rows: DataFrame, manifest: DataFrame, out: str, files_per_day: int = 1) -> None:
-    """Header-first UTF-8 CSV per day; days without rows get a header-only file.
+    """Header-first UTF-8 CSV per day, in one write; a day without rows gets the header alone.
+
+    Spark opens no file for a day without rows. So every file's header is a row that is sorted
+    before the payments, which are ordered by transaction id.
 
     A day is written by one task into one file. Where days are too large for that, more
     ``files_per_day`` spread each of them over as many tasks and files.
     """
-    salted = rows.withColumn("_part", F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_day)))
-    writer = (
-        salted.repartition("day", "_part")
+    part = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_day))
+    payments = rows.select(
+        "day", part.alias("_part"), F.lit(1).alias("_place"), *[F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS]
+    )
+    headers = manifest.select(
+        "day",
+        F.explode(F.expr(f"sequence(0L, {files_per_day - 1}L)")).alias("_part"),
+        F.lit(0).alias("_place"),
+        *[F.lit(c).alias(c) for c in EXPORT_COLUMNS],
+    )
+    # The parts of a day go to tasks next to each other, never two of them to the same one.
+    tasks = max(files_per_day, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    task = F.pmod(F.xxhash64("day") % tasks + F.col("_part"), F.lit(tasks)).cast("int")
+    (
+        payments.unionByName(headers)
+        .repartitionById(tasks, task)
+        .sortWithinPartitions("day", "_place", "transaction_id")
         .select("day", *EXPORT_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_OPTIONS)
+        .partitionBy("day")
+        .csv(f"{out}/exports")
     )
-    writer.options(**CSV_OPTIONS).partitionBy("day").csv(f"{out}/exports")
-    # The manifest has one row per requested day: small by construction.
-    empty_days = [r.day for r in manifest.where("rows_exported = 0").select("day").collect()]
-    header_only = rows.sparkSession.createDataFrame([], rows.select(*EXPORT_COLUMNS).schema)
-    for day in empty_days:
-        header_only.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(export_path(out, day))
     # One manifest row per day; a rerun replaces only the days it exported.
     manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
         f"{out}/manifest"

@@ -1,3 +1,4 @@
+import csv
 import datetime as dt
 import os
 from decimal import Decimal
@@ -98,11 +99,43 @@ def test_export_files(spark, seed):
         for f in files:
             with open(os.path.join(folder, f), "rb") as fh:
                 text = fh.read().decode("utf-8")
-            assert text.startswith("transaction_id,customer_id,amount,currency,failure_reason,created_at\r\n")
-            lines += [x for x in text.split("\r\n")[1:] if x]
+            assert text.startswith("transaction_id,customer_id,amount,currency,failure_reason,created_at\n")
+            lines += [x for x in text.split("\n")[1:] if x]
         assert len(files) == 1 and len(lines) == n
 
 
+def test_exports_of_many_days_in_several_files(spark, tmp_path):
+    first = dt.date(2026, 1, 1)
+    days = [first + dt.timedelta(days=n) for n in range(40)]
+    # Made-up payments on every fourth day, with text that needs quotes.
+    rows = [
+        (day, f"TX-{n:03}", 'C "7", Ltd', Decimal("1.50"), "EUR", ["two\nlines", "two\r\nlines", None][n % 3], f"{day}T10:00:00")
+        for day in days[::4]
+        for n in range(50)
+    ]
+    failed = spark.createDataFrame(
+        rows, "day date, transaction_id string, customer_id string, amount decimal(18,2), currency string, "
+        "failure_reason string, created_at string",
+    )
+    counts = {day: 50 if day in days[::4] else 0 for day in days}
+    manifest = spark.createDataFrame(list(counts.items()), "day date, rows_exported long")
+    out = str(tmp_path)
+    PL.write_exports(failed, manifest, out, files_per_day=3)
+    for day, n in counts.items():
+        folder = f"{out}/exports/day={day}"
+        files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+        assert len(files) == 3
+        read = []
+        for name in files:
+            with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
+                header, *records = csv.reader(f)
+            assert header == PL.EXPORT_COLUMNS
+            assert records == sorted(records)
+            read += records
+        want = [[r[1], r[2], "1.50", r[4], r[5] or "", r[6]] for r in rows if r[0] == day]
+        assert sorted(read) == want and len(read) == n
+
+
 def test_manifest_keeps_other_days(spark, seed):
     PL.failed_transactions_export_job(spark, seed, days=[D4])
     PL.failed_transactions_export_job(spark, seed, days=[D5])
