@@ -55,13 +55,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's output under ``batch_id=N``; a replay of N replaces it."""
+def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's output under ``batch_id=N``; a replay of N replaces it.
+
+    Columns named by ``by`` become folders below that.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *by)
         .parquet(path)
     )
 
@@ -117,12 +120,14 @@ def compact_log(
     schema: str,
     reduce: Callable[[DataFrame], DataFrame],
     after_batches: int = COMPACT_AFTER_BATCHES,
+    by: tuple[str, ...] = (),
 ) -> int | None:
     """Write a new base when ``after_batches`` or more batches follow the newest one.
 
     Returns the batch id the new base covers, or None when none was due. Bases and the log
     are only ever added to; older log partitions can be expired by the storage's own
-    retention once a newer base covers them. A rerun rewrites the same base.
+    retention once a newer base covers them. A rerun rewrites the same base. Columns named by
+    ``by`` become folders of the base, as in the log.
     """
     last = _max_long(read_or_empty(spark, f"{out}/changes", schema + ", batch_id long"), "batch_id")
     if last is None:
@@ -136,7 +141,7 @@ def compact_log(
         state.withColumn("upto_batch", F.lit(last).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("upto_batch")
+        .partitionBy("upto_batch", *by)
         .parquet(f"{out}/compacted")
     )
     spark.createDataFrame([(last,)], "upto_batch long").write.mode("append").parquet(f"{out}/compaction_marks")

@@ -7,6 +7,7 @@ before it left:
   the rows that the snapshot holds for these ids. Newer ones go to a change log
   partitioned by batch id; the snapshot is the latest change per id, read from a compacted
   base plus the batches after it. Repeated and outdated deliveries leave no trace.
+  Both are divided by a hash of the id, and a batch reads only the parts of its payments.
 * Old -/new + contributions of the changed payments are folded into a small versioned
   per-day, per-status summary.
 * A ticket is opened the first time a day's failed count reaches the threshold.
@@ -40,11 +41,18 @@ from ledgerwatch.streaming.common import (
 )
 
 SUMMARY_SCHEMA = "day date, status string, total_count long, total_amount decimal(38,2)"
-CHANGE_SCHEMA = PAYMENTS
+# The snapshot is stored in this many parts. A stored snapshot keeps the number it began with.
+SNAPSHOT_PARTS = 64
+CHANGE_SCHEMA = PAYMENTS + ", part int"
 # Which of two deliveries is the later one, as in ``current_payments``.
 _ORDER = ["loaded_at", "customer_id", "amount", "currency", "status", "failure_reason", "created_at"]
 
 
+def snapshot_part() -> Column:
+    """The part of the snapshot that holds a payment."""
+    return F.pmod(F.xxhash64("transaction_id"), F.lit(SNAPSHOT_PARTS)).cast("int")
+
+
 def changed_payments(delivered: DataFrame, out: str, batch_id: int) -> DataFrame:
     """``transaction_id, new, old``: payments for which a batch brings a later row than is stored.
 
@@ -52,12 +60,13 @@ def changed_payments(delivered: DataFrame, out: str, batch_id: int) -> DataFrame
     """
     latest = _latest_rows(delivered)
     ids = latest.select("transaction_id")
-    # Only the log rows of the delivered payments are reduced, not the whole snapshot.
+    # Spark reads the files of these parts alone; there are at most SNAPSHOT_PARTS of them.
+    parts = [r.part for r in delivered.select(snapshot_part().alias("part")).distinct().collect()]
     stored = state_from_log(
         delivered.sparkSession,
         out,
         CHANGE_SCHEMA,
-        lambda log: _latest_rows(log.join(ids, "transaction_id", "left_semi")),
+        lambda log: _latest_rows(log.where(F.col("part").isin(parts)).join(ids, "transaction_id", "left_semi")),
         through_batch=batch_id - 1,
     )
     row = F.struct(*_ORDER, F.to_date(parse_time("created_at")).alias("day"))
@@ -79,11 +88,8 @@ def apply_changes(delivered: DataFrame, batch_id: int, out: str, threshold: int)
     spark = delivered.sparkSession
     changes = changed_payments(delivered, out, batch_id).persist()
     new, old = F.col("new"), F.col("old")
-    write_batch(
-        changes.select("transaction_id", *[new[c].alias(c) for c in _ORDER]),
-        f"{out}/changes",
-        batch_id,
-    )
+    rows = changes.select("transaction_id", *[new[c].alias(c) for c in _ORDER])
+    write_batch(_in_parts(rows), f"{out}/changes", batch_id, by=("part",))
 
     def contribution(row: Column, sign: int) -> DataFrame:
         return changes.where(row.isNotNull() & row["day"].isNotNull()).select(
@@ -138,9 +144,14 @@ def _latest_rows(changes: DataFrame) -> DataFrame:
     return current_payments(changes).select(*PAYMENT_COLUMNS)
 
 
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Rows with their ``part``, dealt out so that a small part is one file and a large one a few."""
+    return rows.withColumn("part", snapshot_part()).hint("rebalance", "part")
+
+
 def compact_snapshot(spark: SparkSession, out: str, after_batches: int = COMPACT_AFTER_BATCHES):
     """Fold the change log into a base of one row per payment once enough batches have landed."""
-    return compact_log(spark, out, CHANGE_SCHEMA, _latest_rows, after_batches)
+    return compact_log(spark, out, CHANGE_SCHEMA, lambda log: _in_parts(_latest_rows(log)), after_batches, by=("part",))
 
 
 def snapshot_now(spark: SparkSession, out: str) -> DataFrame:
