@@ -8,6 +8,9 @@ same record.
 
 Pages with equal payloads are stored once: the first is a ``response``, and the others are
 ``revisit`` records that refer to it.
+
+Archives of other crawlers can be read too, if every record is a gzip member: their ids are
+kept as text, and records that aren't web pages are returned with their own type.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -38,8 +42,20 @@ _MAGIC = b"\x1f\x8b\x08"
 _ID_PREFIX = "urn:page:"
 _URI_SIGNS = ":/?#[]@!$&'()*+,;=%~"
 
-RECORDS = "page_id long, target_uri string, record_type string, refers_to long, payload_digest string, payload_bytes long"
-_COLUMNS = ["page_id", "target_uri", "record_type", "refers_to", "payload_digest", "payload_bytes"]
+RECORDS = (
+    "record_id string, page_id long, target_uri string, record_type string, refers_to_record string, refers_to long, "
+    "payload_digest string, payload_bytes long"
+)
+_TYPES = {
+    "record_id": pa.string(),
+    "page_id": pa.int64(),
+    "target_uri": pa.string(),
+    "record_type": pa.string(),
+    "refers_to_record": pa.string(),
+    "refers_to": pa.int64(),
+    "payload_digest": pa.string(),
+    "payload_bytes": pa.int64(),
+}
 
 
 def with_first_copies(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
@@ -150,7 +166,7 @@ def _member(data: bytes, source, complete: bool = True) -> tuple[bytes, bytes]:
 
 def _starts_record(data: bytes) -> bool:
     try:
-        return _member(data, None, complete=False)[0].startswith(b"WARC/1.")
+        return _member(data, None, complete=False)[0].startswith(b"WARC/")
     except zlib.error:
         return False
 
@@ -180,30 +196,66 @@ def read_split(source, start: int, end: int) -> Iterator[bytes]:
         yield record
 
 
-def _parse(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
-    """A record's WARC headers, HTTP headers and payload."""
-    head, _, block = record.partition(b"\r\n\r\n")
-    headers = _headers(head)
-    http, _, payload = block[: int(headers["content-length"])].partition(b"\r\n\r\n")
-    return headers, _headers(http), payload
-
-
 def _headers(head: bytes) -> dict[str, str]:
-    pairs = (line.split(":", 1) for line in head.decode().split("\r\n")[1:] if ":" in line)
+    pairs = (line.split(":", 1) for line in head.decode(errors="replace").split("\r\n")[1:] if ":" in line)
     return {name.strip().lower(): value.strip() for name, value in pairs}
 
 
-def _page_id(reference: str | None) -> int | None:
-    number = (reference or "").strip("<>").removeprefix(_ID_PREFIX)
-    return int(number) if number else None
+def _bare_id(reference: str | None) -> str | None:
+    return None if reference is None else reference.strip("<>")
+
+
+def _page_id(record_id: str | None) -> int | None:
+    number = re.fullmatch(re.escape(_ID_PREFIX) + "(-?[0-9]+)", record_id or "")
+    return int(number[1]) if number else None
+
+
+def parse_record(record: bytes) -> tuple[dict, bytes | None]:
+    """A record's columns, and its payload (none for a revisit).
+
+    The payload of an HTTP message is what follows its headers, as stored; that of any other
+    record is its whole block.
+    """
+    head, _, block = record.partition(b"\r\n\r\n")
+    headers = _headers(head)
+    payload, http = block[: int(headers["content-length"])], {}
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        start, _, payload = payload.partition(b"\r\n\r\n")
+        http = _headers(start)
+    record_id, refers_to = _bare_id(headers.get("warc-record-id")), _bare_id(headers.get("warc-refers-to"))
+    if headers["warc-type"] == "revisit":
+        length = http.get("content-length", "")
+        digest, size = headers.get("warc-payload-digest"), int(length) if length.isdecimal() else None
+        digest, payload = digest and digest.removeprefix("sha1:"), None
+    else:
+        digest, size = base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
+    row = {
+        "record_id": record_id,
+        "page_id": _page_id(record_id),
+        "target_uri": headers.get("warc-target-uri"),
+        "record_type": headers["warc-type"],
+        "refers_to_record": refers_to,
+        "refers_to": _page_id(refers_to),
+        "payload_digest": digest,
+        "payload_bytes": size,
+    }
+    return row, payload
+
+
+def archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, length`` of the compressed archives in ``folder`` and below it."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").option("recursiveFileLookup", "true")
+    return files.load(folder).select("path", "length")
 
 
 def read_archives(files: DataFrame, with_payload: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The records of archives, given by ``path`` and ``length``, read in byte ranges.
 
-    Returns ``page_id, target_uri, record_type, refers_to, payload_digest, payload_bytes``
-    and, if asked for, ``payload`` (null for revisits). Digest and size are those of the full
-    payload: computed for responses, and as recorded for revisits.
+    Returns the columns of ``RECORDS`` and, if asked for, ``payload`` (null for revisits).
+    Digest and size are those of the full payload: computed where it is stored, and for
+    revisits as recorded, null where they aren't. ``page_id`` and ``refers_to`` are null for
+    records that ``write_archives`` didn't write; ``record_id`` and ``refers_to_record`` name
+    any record. No archives give no rows.
     """
     splits = files.select(
         "path", "length", F.explode(F.expr(f"sequence(0L, greatest(length - 1, 0L), {split_bytes}L)")).alias("start")
@@ -219,32 +271,19 @@ def read_archives(files: DataFrame, with_payload: bool = True, split_bytes: int
                     rows, size = [], 0
                     end = min(split["start"] + split_bytes, split["length"])
                     for record in read_split(source, split["start"], end):
-                        headers, http, payload = _parse(record)
-                        response = headers["warc-type"] == "response"
-                        row = (
-                            _page_id(headers.get("warc-record-id")),
-                            headers.get("warc-target-uri"),
-                            headers["warc-type"],
-                            _page_id(headers.get("warc-refers-to")),
-                            base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                            if response
-                            else headers["warc-payload-digest"].removeprefix("sha1:"),
-                            len(payload) if response else int(http["content-length"]),
-                        )
-                        rows.append((*row, payload if response else None) if with_payload else row)
-                        size += len(payload)
+                        row, payload = parse_record(record)
+                        rows.append({**row, "payload": payload} if with_payload else row)
+                        size += len(record)
                         if size >= _READ_BYTES * 8:
                             yield _batch(rows)
                             rows, size = [], 0
                     if rows:
                         yield _batch(rows)
 
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64()] + [pa.binary()] * with_payload
-    names = _COLUMNS + ["payload"] * with_payload
+    schema = pa.schema({**_TYPES, "payload": pa.binary()} if with_payload else _TYPES)
 
-    def _batch(rows: list[tuple]) -> pa.RecordBatch:
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), types, strict=True)]
-        return pa.RecordBatch.from_arrays(columns, names)
+    def _batch(rows: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(rows, schema)
 
     return splits.repartition(max(1, tasks)).mapInArrow(read, RECORDS + ", payload binary" * with_payload)
 
