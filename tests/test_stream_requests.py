@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from ledgerwatch.operators import quota as Q
 from ledgerwatch.operators import workflows as W
 from ledgerwatch.plans import governance as G
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.tables import read_table, stream_path
 from ledgerwatch.streaming import requests as SR
 from ledgerwatch.streaming import workflows as SW
 from tests.oracle import rows_of_spark
@@ -193,3 +193,43 @@ def test_requests_that_arrive_late_keep_their_time_and_decision(spark, tmp_path)
         SR.run_gate_stream(spark, str(live), *empty.values(), out)
     times = sorted((r.seq, r.timestamp) for r in SR.audit_log_now(spark, out).collect())
     assert times == [(n, start + dt.timedelta(seconds=n)) for n in (1, 2, 5, 6)]
+
+
+def test_a_busy_key_is_decided_as_its_rows_pass():
+    import pandas as pd
+
+    rules, taken = {("admin", "audit_logs"): (3, 60), ("admin", "open_support_ticket"): (2, 30)}, []
+    requests = [(seq, *key, seq * 7_000_000 - seq % 5 * 9_000_000) for key in rules for seq in range(500)]
+
+    def arriving(rows):
+        for start in range(0, len(rows), 40):
+            taken.append(start)
+            part = pd.DataFrame(rows[start:start + 40], columns=["seq", "role", "tool_name", "ts_us"])
+            limits = [rules[key] for key in zip(part["role"], part["tool_name"], strict=True)]
+            part["max_calls"], part["window_seconds"] = zip(*limits, strict=True)
+            yield part.assign(early=None, state=None)
+
+    decided, got = SR.decide_sorted(arriving(requests)), {}
+    first = next(decided)
+    assert taken == [0] and len(first) == 40
+    for rows in (first, *decided):
+        for r in rows[rows["state"].isna()].itertuples():
+            retry = None if pd.isna(r.retry_after_seconds) else int(r.retry_after_seconds)
+            got[r.tool_name, r.seq] = (bool(r.admitted), retry, bool(r.late))
+        for r in rows[rows["state"].notna()].itertuples():
+            assert len(r.state) <= r.max_calls + 1 and r.state[0] == max(r.state)
+    for role, tool in rules:
+        want = stream_model([r for r in requests if r[2] == tool], rules)
+        assert {seq: got[tool, seq] for seq in range(500)} == want
+
+
+def test_decisions_do_not_depend_on_when_states_are_compacted(spark, data_root, tmp_path, monkeypatch):
+    folder, out = f"{data_root}/sf0.001", str(tmp_path / "out")
+    monkeypatch.setattr(SR, "COMPACT_AFTER_BATCHES", 2)
+    release(split_table(f"{folder}/requests.parquet", str(tmp_path / "staged"), ["seq"], 5), str(tmp_path / "live"))
+    rules = read_table(spark, folder, "rate_rules")
+    SR.run_rate_limit_stream(spark, str(tmp_path / "live"), rules, out, files_per_batch=1)
+    whole = str(tmp_path / "whole")
+    SR.run_rate_limit_stream(spark, stream_path(folder, "requests"), rules, whole)
+    assert sorted(r.upto_batch for r in spark.read.parquet(f"{out}/quota/compaction_marks").collect()) == [1, 3]
+    assert sorted(map(str, SR.decisions_now(spark, out).collect())) == sorted(map(str, SR.decisions_now(spark, whole).collect()))
