@@ -233,3 +233,17 @@ def test_decisions_do_not_depend_on_when_states_are_compacted(spark, data_root,
     SR.run_rate_limit_stream(spark, stream_path(folder, "requests"), rules, whole)
     assert sorted(r.upto_batch for r in spark.read.parquet(f"{out}/quota/compaction_marks").collect()) == [1, 3]
     assert sorted(map(str, SR.decisions_now(spark, out).collect())) == sorted(map(str, SR.decisions_now(spark, whole).collect()))
+
+
+def test_stopped_requests_leave_a_busy_key_as_it_was():
+    import numpy as np
+    import pandas as pd
+
+    # Two calls are already admitted and the third fills the quota; a stopped one in between does not.
+    rows = pd.DataFrame({"seq": [0, 1, 2, 3], "role": "admin", "tool_name": "audit_logs", "ts_us": [0, 90_000_000, 11_000_000, 12_000_000],
+                         "max_calls": 3, "window_seconds": 60, "early": [None, "VALIDATION_ERROR", None, None]})
+    rows["state"] = [np.array([10_000_000, 5_000_000, 10_000_000]), None, None, None]
+    decided = pd.concat(SR.decide_sorted(rows.iloc[i:i + 1] for i in range(4)))
+    requests = decided[decided["state"].isna()]
+    assert list(zip(requests["seq"], requests["admitted"], requests["late"])) == [(1, False, False), (2, True, False), (3, False, False)]
+    assert decided["state"].iloc[-1] == [12_000_000, 5_000_000, 10_000_000, 11_000_000]
